@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import monitoring
+from . import monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -15,3 +15,9 @@ JOBS = {name: getattr(monitoring, name) for name in [
     "fact_order_lines", "country_revenue", "daily_revenue", "payment_method_mix",
     "stock_health", "category_revenue", "order_line_reconciliation",
 ]}
+JOBS.update({name: getattr(quality, name) for name in [
+    "rule_definition_validation", "current_rule_versions", "rules_as_of_batch",
+    "rule_evaluation", "rule_failure_samples", "quality_failure_findings",
+    "rule_suite_batch_summary", "customer_reference_check", "payment_contract_check",
+    "rule_change_log",
+]})
