@@ -51,11 +51,13 @@ def significant4(x: Column) -> Column:
     e0 = F.floor(F.log10(ax))
     rounded = F.round(x / F.pow(F.lit(10.0), e0 - 3), 0) * F.pow(F.lit(10.0), e0 - 3)
     e = F.when(x == 0, F.lit(0)).otherwise(F.floor(F.log10(F.abs(rounded)))).cast("int")
-    # fixed notation: 3 - e decimals, trailing zeros stripped
-    decimals = F.greatest(F.lit(0), F.lit(3) - e)
-    fixed = F.format_number(x, decimals)
-    fixed = F.when(decimals > 0, F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
-                   ).otherwise(fixed)
+    # fixed notation: 3 - e decimals (e in -4..3), trailing zeros stripped
+    fixed = None
+    for ee in range(-4, 4):
+        f = F.format_number(x, 3 - ee)
+        if 3 - ee > 0:
+            f = F.regexp_replace(F.regexp_replace(f, r"0+$", ""), r"\.$", "")
+        fixed = F.when(e == ee, f) if fixed is None else fixed.when(e == ee, f)
     mant = x / F.pow(F.lit(10.0), e.cast("double"))
     mant_txt = F.regexp_replace(F.regexp_replace(F.format_string("%.3f", mant), r"0+$", ""),
                                 r"\.$", "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import monitoring, quality
+from . import estate, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -21,3 +21,11 @@ JOBS.update({name: getattr(quality, name) for name in [
     "rule_suite_batch_summary", "customer_reference_check", "payment_contract_check",
     "rule_change_log",
 ]})
+JOBS.update({name: getattr(estate, name) for name in [
+    "finding_health_scores", "dataset_latest_health", "estate_summary", "lineage_edges",
+    "lineage_closure", "asset_lineage_view", "lineage_components", "run_root_cause_ranking",
+    "run_impact", "layer_counts", "asset_search", "incident_evidence", "observed_value_text",
+    "recent_findings_per_dataset", "latest_business_evidence", "idempotent_run_admission",
+    "run_seed", "run_stage_accounting", "retry_resolution", "run_success_rate", "latest_runs",
+    "stage_failure_summary", "resume_pending_stages", "estate_health_trend",
+]})
