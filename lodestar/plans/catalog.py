@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import estate, monitoring, quality
+from . import estate, faults, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -29,3 +29,8 @@ JOBS.update({name: getattr(estate, name) for name in [
     "run_seed", "run_stage_accounting", "retry_resolution", "run_success_rate", "latest_runs",
     "stage_failure_summary", "resume_pending_stages", "estate_health_trend",
 ]})
+JOBS.update({name: getattr(faults, name) for name in [
+    "inject_null_spike", "inject_resend", "inject_partial_batch", "inject_country_recode",
+    "inject_method_shift", "inject_negative_amounts", "inject_dropped_field",
+    "inject_scaled_capture", "fault_detection_matrix",
+]})
