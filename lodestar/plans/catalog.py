@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import estate, faults, monitoring, quality
+from . import estate, faults, landing, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -34,3 +34,7 @@ JOBS.update({name: getattr(faults, name) for name in [
     "inject_method_shift", "inject_negative_amounts", "inject_dropped_field",
     "inject_scaled_capture", "fault_detection_matrix",
 ]})
+JOBS.update({name: getattr(landing, name) for name in [
+    "ingest_order_feed", "land_payment_pages", "ingest_stock_csv", "customer_directory_upsert",
+    "shipment_state_upsert", "findings_idempotent_append", "batch_fingerprint",
+]})
