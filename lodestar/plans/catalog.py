@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import estate, faults, landing, monitoring, quality
+from . import estate, faults, incident_jobs, landing, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -38,3 +38,7 @@ JOBS.update({name: getattr(landing, name) for name in [
     "ingest_order_feed", "land_payment_pages", "ingest_stock_csv", "customer_directory_upsert",
     "shipment_state_upsert", "findings_idempotent_append", "batch_fingerprint",
 ]})
+JOBS.update({name: getattr(incident_jobs, name) for name in [
+    "incident_correlation", "incident_recovery", "incident_timeline", "investigation_report",
+    "citation_check", "incident_listing", "incident_report_export",
+]})
