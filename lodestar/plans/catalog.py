@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ..streaming import jobs as streaming_jobs
 from . import estate, faults, incident_jobs, landing, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
@@ -42,3 +43,7 @@ JOBS.update({name: getattr(incident_jobs, name) for name in [
     "incident_correlation", "incident_recovery", "incident_timeline", "investigation_report",
     "citation_check", "incident_listing", "incident_report_export",
 ]})
+JOBS.update({name: getattr(streaming_jobs, name) for name in [
+    "streaming_batch_profiles", "streaming_order_rule_checks", "streaming_hourly_volume",
+    "streaming_redelivery_dedup", "findings_cursor_tail",
+]})
