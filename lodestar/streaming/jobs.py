@@ -79,18 +79,47 @@ def streaming_order_rule_checks(spark: SparkSession, data_dir: str, path: str |
 
 
 def streaming_hourly_volume(spark: SparkSession, data_dir: str, path: str | None = None,
-                            watermark: str = "6 hours") -> DataFrame:
-    """Hourly event-time counts of streamed orders with a 6-hour watermark, in
-    append mode; rows behind the watermark are counted in a side table."""
+                            delay_hours: int = 6) -> DataFrame:
+    """Hourly event-time counts of streamed orders with a watermark of the
+    greatest extraction time seen minus ``delay_hours``.
+
+    Each micro-batch uses the watermark reached by the micro-batches before it
+    (as Spark's own watermark does): rows whose hour window ended at or before
+    it are late and only counted in a side table; the others add to their
+    window.  Per-window counts, late counts and the greatest time seen are
+    stored per micro-batch (a replay replaces its own partition), so every
+    window with accepted rows is in the result once the stream ends, including
+    the last ones."""
     path = path or fresh_path(spark, "stream-volume")
     rows = _stream(spark, data_dir, "order_feed").select("extracted_at")
-    counts = (rows.withWatermark("extracted_at", watermark)
-              .groupBy(F.window("extracted_at", "1 hour")).agg(F.count("*").alias("row_count"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "row_count"))
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", f"{path}/windows")
-         .option("checkpointLocation", f"{path}/_checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{path}/windows")
+    def handle(df: DataFrame, epoch: int) -> None:
+        prior = sinks.read_or_empty(spark, f"{path}/seen", "max_ts timestamp, epoch long")
+        wm = prior.where(F.col("epoch") < epoch).agg(F.max("max_ts")).first()[0]
+        w = df.withColumn("window_start", F.window("extracted_at", "1 hour").start)
+        w = w.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        if wm is not None:
+            cutoff = F.lit(wm) - F.expr(f"INTERVAL {delay_hours} HOURS")
+            late_flag = F.col("window_end") <= cutoff
+        else:
+            late_flag = F.lit(False)
+        w = w.withColumn("_late", late_flag)
+        counts = (w.where(~F.col("_late")).groupBy("window_start", "window_end")
+                  .agg(F.count("*").alias("row_count")).withColumn("epoch", F.lit(epoch)))
+        sinks.write_batches(counts, f"{path}/windows", partition="epoch")
+        late = w.agg(F.count_if("_late").alias("late_rows")).withColumn("epoch", F.lit(epoch))
+        sinks.write_batches(late, f"{path}/late", partition="epoch")
+        seen = df.agg(F.max("extracted_at").alias("max_ts")).withColumn("epoch", F.lit(epoch))
+        sinks.write_batches(seen, f"{path}/seen", partition="epoch")
+    _run(rows.writeStream.foreachBatch(handle).trigger(availableNow=True)
+         .option("checkpointLocation", f"{path}/_checkpoint").start())
+    stored = sinks.read_or_empty(spark, f"{path}/windows",
+                                 "window_start timestamp, window_end timestamp, row_count long, epoch long")
+    return stored.groupBy("window_start", "window_end").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+
+
+def late_order_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The late-row side output of ``streaming_hourly_volume`` written at ``path``."""
+    return spark.read.parquet(f"{path}/late").agg(F.sum("late_rows").alias("late_rows"))
 
 
 def streaming_redelivery_dedup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -118,3 +147,50 @@ def findings_cursor_tail(spark: SparkSession, data_dir: str, path: str | None =
     _run(tail.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
     return sinks.read_or_empty(spark, f"{path}/store", tail.schema).select(*cols)
+
+
+def materialization_gaps(events: DataFrame, threshold_seconds: int) -> DataFrame:
+    """(asset, last_materialized, alert_at, next_materialized) for consecutive
+    distinct materialisation times of an asset more than the threshold apart.
+    The window runs per asset over its materialisation times only."""
+    from pyspark.sql import Window
+    times = events.select("asset", "materialized_at").distinct()
+    w = Window.partitionBy("asset").orderBy("materialized_at")
+    nxt = F.lead("materialized_at").over(w)
+    return (times.withColumn("next_materialized", nxt)
+            .where(F.col("next_materialized").isNotNull()
+                   & ((F.unix_micros("next_materialized") - F.unix_micros("materialized_at"))
+                      > threshold_seconds * 1_000_000))
+            .select("asset", F.col("materialized_at").alias("last_materialized"),
+                    (F.col("materialized_at") + F.make_dt_interval(secs=F.lit(threshold_seconds)))
+                    .alias("alert_at"), "next_materialized"))
+
+
+def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | None = None,
+                               threshold_seconds: int = 180) -> DataFrame:
+    """One alert per gap longer than the threshold between consecutive
+    materialisations of an asset, from streamed run completions.
+
+    Per-asset state is the store of distinct materialisation times.  Each
+    micro-batch adds its times, then recomputes the gaps of the assets it
+    touched and replaces their alerts, so a late (out-of-order) time that
+    splits a gap corrects it and every gap is reported once."""
+    from ..operators.detect import materializations
+    path = path or fresh_path(spark, "stream-freshness")
+    runs = _stream(spark, data_dir, "run_log")
+    schema = "asset string, materialized_at timestamp"
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        new = materializations(df).select("asset", "materialized_at").distinct()
+        sinks.write_batches(new.withColumn("epoch", F.lit(epoch)), f"{path}/times", partition="epoch")
+        touched = new.select("asset").distinct()
+        times = sinks.read_or_empty(spark, f"{path}/times", schema + ", epoch long")
+        gaps = materialization_gaps(times.join(touched, "asset", "left_semi"), threshold_seconds)
+        # alerts are stored per asset; the touched assets' partitions are replaced
+        sinks.write_batches(gaps.checkpoint(), f"{path}/alerts", partition="asset")
+    _run(runs.writeStream.foreachBatch(handle).trigger(availableNow=True)
+         .option("checkpointLocation", f"{path}/_checkpoint").start())
+    alerts = sinks.read_or_empty(spark, f"{path}/alerts",
+                                 "last_materialized timestamp, alert_at timestamp, "
+                                 "next_materialized timestamp, asset string")
+    return alerts.select("asset", "last_materialized", "alert_at", "next_materialized")
