@@ -20,7 +20,7 @@ JOBS.update({name: getattr(quality, name) for name in [
     "rule_definition_validation", "current_rule_versions", "rules_as_of_batch",
     "rule_evaluation", "rule_failure_samples", "quality_failure_findings",
     "rule_suite_batch_summary", "customer_reference_check", "payment_contract_check",
-    "rule_change_log",
+    "rule_change_log", "baseline_replay",
 ]})
 JOBS.update({name: getattr(estate, name) for name in [
     "finding_health_scores", "dataset_latest_health", "estate_summary", "lineage_edges",

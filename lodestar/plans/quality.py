@@ -155,3 +155,24 @@ def rule_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("enabled"), F.lit("enabled")).otherwise(F.lit("disabled")))
     return (log.select("rule_id", "version", change.alias("change"), "changed_at")
             .orderBy("changed_at", "rule_id", "version"))
+
+
+def baseline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill order and payment batches in order with the self-selecting
+    baseline: per batch, its findings, health and whether it joined the
+    baseline of later batches."""
+    from ..operators import replay as rp
+    from ..sources.tables import ORDER_COLUMNS
+    inp = Inputs(spark, data_dir)
+    rules, res = _results(inp)
+    sev = spark.createDataFrame([(r.rule_id, r.severity) for r in rules], "rule_id bigint, severity string")
+    res = res.join(sev, "rule_id") if res is not None else None
+
+    def for_ds(ds):
+        return res.where(F.col("dataset_id") == ds) if res is not None else None
+    orders = rp.batch_profiles("src_orders", inp.order_feed.select("batch_id", *ORDER_COLUMNS),
+                               ORDER_COLUMNS, for_ds("src_orders"))
+    pay_cols = REQUIRED_PAYMENT_FIELDS
+    pays = rp.batch_profiles("src_payments", inp.clean_payments().select("batch_id", *pay_cols),
+                             pay_cols, for_ds("src_payments"))
+    return rp.replay(orders.unionByName(pays))

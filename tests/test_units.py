@@ -117,3 +117,20 @@ def test_significant_digits_text(spark, x):
     want = f"{x:,.4g}"
     assert got == want or float(got.replace(",", "")) == pytest.approx(float(want.replace(",", "")), rel=1e-3)
     assert not math.isnan(float(got.replace(",", "")))
+
+
+def test_replay_keeps_unhealthy_batches_out_of_later_baselines(spark):
+    from lodestar.operators import replay
+    rows = [("d", f"batch-202601{i:02d}T0000", 100, 0.0, {"x": 0.0}, []) for i in range(1, 11)]
+    rows.append(("d", "batch-20260111T0000", 35, 0.0, {"x": 0.0}, []))     # volume drop
+    rows.append(("d", "batch-20260112T0000", 100, 0.0, {"x": 0.5}, []))    # null spike
+    rows.append(("d", "batch-20260113T0000", 100, 0.0, {"x": 0.0}, ["warning"]))
+    prof = spark.createDataFrame(rows, replay.PROFILE_FIELDS)
+    got = {r.batch_id: r for r in replay.replay(prof).collect()}
+    assert got["batch-20260111T0000"].findings == ["volume"] and not got["batch-20260111T0000"].joins_baseline
+    assert got["batch-20260111T0000"].health == 49.0
+    assert got["batch-20260112T0000"].findings == ["null_spike"]
+    # the two unhealthy batches never entered the baseline: it still holds 10 batches
+    assert got["batch-20260113T0000"].baseline_size == 10
+    assert got["batch-20260113T0000"].findings == ["quality_failure"]
+    assert got["batch-20260113T0000"].health == 79.0
