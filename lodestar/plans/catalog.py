@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import jobs as streaming_jobs
-from . import estate, faults, incident_jobs, landing, monitoring, quality
+from . import estate, faults, incident_jobs, landing, materialize, monitoring, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -47,3 +47,4 @@ JOBS.update({name: getattr(streaming_jobs, name) for name in [
     "streaming_batch_profiles", "streaming_order_rule_checks", "streaming_hourly_volume",
     "streaming_redelivery_dedup", "findings_cursor_tail", "streaming_freshness_alerts",
 ]})
+JOBS["run_batch_materialization"] = materialize.run_batch_materialization
