@@ -46,5 +46,6 @@ JOBS.update({name: getattr(incident_jobs, name) for name in [
 JOBS.update({name: getattr(streaming_jobs, name) for name in [
     "streaming_batch_profiles", "streaming_order_rule_checks", "streaming_hourly_volume",
     "streaming_redelivery_dedup", "findings_cursor_tail", "streaming_freshness_alerts",
+    "streaming_incident_fold",
 ]})
 JOBS["run_batch_materialization"] = materialize.run_batch_materialization

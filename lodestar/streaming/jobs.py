@@ -194,3 +194,42 @@ def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | N
                                  "last_materialized timestamp, alert_at timestamp, "
                                  "next_materialized timestamp, asset string")
     return alerts.select("asset", "last_materialized", "alert_at", "next_materialized")
+
+
+def streaming_incident_fold(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Streamed findings folded into incidents per lineage component.
+
+    Each micro-batch appends its new findings to a store (redelivered ids add
+    nothing), then re-folds the lineage components it touched from the store
+    and replaces those components' incident assignments, so the stored
+    incidents always equal the batch fold of the findings seen so far.
+    Recovery is then judged from the run log for the final incidents."""
+    from ..operators import incidents as inc, lineage as ln
+    path = path or fresh_path(spark, "stream-incidents")
+    inp = Inputs(spark, data_dir)
+    assets = inp.table("assets")
+    edges = ln.edges(assets)
+    comps = ln.components(assets, edges).checkpoint()
+    reach = ln.closure(edges).checkpoint()
+    findings = _stream(spark, data_dir, "findings")
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        sinks.append_new(spark, df, f"{path}/findings", ["finding_id"])
+        stored = spark.read.parquet(f"{path}/findings")
+        touched = (df.select("dataset_id").distinct()
+                   .join(comps.withColumnRenamed("node_id", "dataset_id"), "dataset_id", "left")
+                   .select(F.coalesce("component_id", "dataset_id").alias("component_id")).distinct())
+        mine = (stored.join(comps.withColumnRenamed("node_id", "dataset_id"), "dataset_id", "left")
+                .withColumn("component_id", F.coalesce("component_id", "dataset_id"))
+                .join(touched, "component_id", "left_semi").drop("component_id"))
+        assign = inc.correlate(mine, comps, reach)
+        keyed = (assign.join(mine.select("finding_id", "dataset_id"), "finding_id")
+                 .join(comps.withColumnRenamed("node_id", "dataset_id"), "dataset_id", "left")
+                 .withColumn("component_id", F.coalesce("component_id", "dataset_id")).drop("dataset_id"))
+        sinks.write_batches(keyed.checkpoint(), f"{path}/assignments", partition="component_id")
+    _run(findings.writeStream.foreachBatch(handle).trigger(availableNow=True)
+         .option("checkpointLocation", f"{path}/_checkpoint").start())
+    stored = spark.read.parquet(f"{path}/findings")
+    assign = spark.read.parquet(f"{path}/assignments").drop("component_id")
+    rows = inc.incidents(stored, assign)
+    return rows.join(inc.recovery(rows, stored, inp.table("run_log")), "incident_id", "left")
