@@ -40,6 +40,27 @@ def robust_bounds(arr: Column, rel: float, floor_abs: float) -> Column:
                     (center + tol).alias("upper"))
 
 
+def with_robust_bounds(df, arr: str, rel: float, floor_abs: float):
+    """Add center, lower and upper (see ``robust_bounds``) as columns, one step
+    per column so the sorted arrays are computed once per row rather than
+    once per reference."""
+    df = df.withColumn("_sorted", F.array_sort(F.col(arr)))
+    df = df.withColumn("center", _median_of_sorted(F.col("_sorted")))
+    df = df.withColumn("_dev", F.array_sort(F.transform(F.col(arr), lambda x: F.abs(x - F.col("center")))))
+    df = df.withColumn("_tol", F.greatest(F.lit(MAD_WIDTH * MAD_SCALE) * _median_of_sorted(F.col("_dev")),
+                                          F.abs(F.col("center")) * F.lit(rel), F.lit(float(floor_abs))))
+    df = (df.withColumn("lower", F.greatest(F.lit(0.0), F.col("center") - F.col("_tol")))
+          .withColumn("upper", F.col("center") + F.col("_tol")))
+    return df.drop("_sorted", "_dev", "_tol")
+
+
+def _median_of_sorted(s: Column) -> Column:
+    n = F.size(s)
+    lo = F.get(s, F.floor((n - 1) / 2).cast("int"))
+    hi = F.get(s, (n / 2).cast("int"))
+    return F.when(n > 0, (lo.cast("double") + hi.cast("double")) / 2.0)
+
+
 def finite_or_null(c: Column) -> Column:
     """Null for NaN and +-Infinity, the value otherwise."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import array_median, ks_pvalue, robust_bounds, xlog2_ratio
+from ..functions.stats import array_median, ks_pvalue, with_robust_bounds, xlog2_ratio
 from .baseline import MIN_BASELINE, baseline_pairs, with_baseline_values
 
 KEY = "dataset_id"
@@ -23,12 +23,11 @@ def volume_bounds(counts: DataFrame, value: str = "row_count", rel: float = 0.25
                   floor_abs: float = 1.0, dataset: str | None = None) -> DataFrame:
     """Robust bounds of ``value`` for every judged batch (baseline of >= 8)."""
     d = with_baseline_values(_keyed(counts, dataset), value, [KEY])
-    b = robust_bounds(F.col("baseline"), rel, floor_abs)
-    return (d.withColumn("baseline_size", F.size("baseline").cast("int"))
-            .where(F.col("baseline_size") >= MIN_BASELINE)
-            .select(KEY, "batch_id", value, "baseline_size", b.center.alias("center"),
-                    b.lower.alias("lower"), b.upper.alias("upper"),
-                    ((F.col(value) < b.lower) | (F.col(value) > b.upper)).alias("flagged")))
+    d = (d.withColumn("baseline_size", F.size("baseline").cast("int"))
+         .where(F.col("baseline_size") >= MIN_BASELINE))
+    d = with_robust_bounds(d, "baseline", rel, floor_abs)
+    return d.select(KEY, "batch_id", value, "baseline_size", "center", "lower", "upper",
+                    ((F.col(value) < F.col("lower")) | (F.col(value) > F.col("upper"))).alias("flagged"))
 
 
 def volume_anomalies(counts: DataFrame, dataset: str | None = None) -> DataFrame:
@@ -76,6 +75,9 @@ def category_drift(distribution: DataFrame, batches: DataFrame, batch_rows: Data
     ``distribution``: (batch_id, column_name, value, value_count);
     ``batches``: batches that count as baseline members; ``batch_rows``:
     (batch_id, rows) used for the minimum-size condition."""
+    # The distribution is a small profile table read four times below:
+    # materialise it once in the shared checkpoint folder.
+    distribution = distribution.checkpoint()
     pairs = baseline_pairs(_keyed(batches.select("batch_id").distinct(), dataset), [KEY])
     sizes = pairs.groupBy("batch_id").agg(F.count("*").alias("baseline_size"))
     eligible = (sizes.where(F.col("baseline_size") >= MIN_BASELINE)
@@ -113,7 +115,9 @@ def numeric_drift(values: DataFrame, batch_rows: DataFrame, column: str = "amoun
     sum of those counts over the baseline batches, and the statistic D is the
     largest gap between the two running (cumulative) distributions."""
     vals = values.where(F.col(column).isNotNull() & ~F.isnan(F.col(column)))
-    counts = vals.groupBy("batch_id", F.col(column).alias("value")).agg(F.count("*").alias("cnt"))
+    # per-(batch, value) counts are read twice (current and pooled): materialise once
+    counts = (vals.groupBy("batch_id", F.col(column).alias("value")).agg(F.count("*").alias("cnt"))
+              .checkpoint())
     pairs = baseline_pairs(_keyed(batch_rows.select("batch_id"), dataset), [KEY])
     sizes = pairs.groupBy("batch_id").agg(F.count("*").alias("baseline_size"))
     eligible = (sizes.where(F.col("baseline_size") >= MIN_BASELINE)
@@ -147,6 +151,9 @@ def metric_anomalies(metrics: DataFrame, rel: float = 0.40, floor_abs: float = 1
 
     Keys judged for a batch are those present in any of its baseline batches;
     a key missing from a batch counts 0 there; new keys are not flagged."""
+    # the metric table (one row per batch and key) is read four times below:
+    # materialise it once in the shared checkpoint folder
+    metrics = metrics.checkpoint()
     batches = metrics.select("batch_id").distinct()
     pairs = baseline_pairs(_keyed(batches, dataset), [KEY])
     sizes = pairs.groupBy("batch_id").agg(F.count("*").alias("baseline_size"))
@@ -161,13 +168,12 @@ def metric_anomalies(metrics: DataFrame, rel: float = 0.40, floor_abs: float = 1
     grid = (keys.join(judged_pairs, "batch_id")
             .join(base_m, ["base_batch_id", "metric_key"], "left")
             .groupBy("batch_id", "metric_key")
-            .agg(F.collect_list(F.coalesce("base_value", F.lit(0.0))).alias("baseline")))
-    b = robust_bounds(F.col("baseline"), rel, floor_abs)
+            .agg(F.collect_list(F.coalesce("base_value", F.lit(0.0))).alias("baseline"))
+            .checkpoint())   # one row per (batch, key): materialised before the array math
     cur = m.select("batch_id", "metric_key", "value")
-    scored = (grid.join(cur, ["batch_id", "metric_key"], "left")
-              .select("batch_id", "metric_key",
-                      F.coalesce("value", F.lit(0.0)).alias("value"),
-                      b.center.alias("center"), b.lower.alias("lower"), b.upper.alias("upper")))
+    scored = with_robust_bounds(
+        grid.join(cur, ["batch_id", "metric_key"], "left")
+        .withColumn("value", F.coalesce("value", F.lit(0.0))), "baseline", rel, floor_abs)
     delta = F.round((F.col("value") - F.col("center"))
                     / F.greatest(F.col("center"), F.lit(1.0)) * 100, 2)
     return (scored.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
@@ -178,6 +184,7 @@ def metric_anomalies(metrics: DataFrame, rel: float = 0.40, floor_abs: float = 1
 def schema_drift(fields: DataFrame, dataset: str | None = None) -> DataFrame:
     """Fields added or removed compared with the previous batch that delivered
     fields.  ``fields``: (batch_id, column_name) delivered."""
+    fields = fields.checkpoint()   # small, read three times
     batches = fields.select("batch_id").distinct()
     prev = (baseline_pairs(_keyed(batches, dataset), [KEY], depth=1)
             .select("batch_id", F.col("base_batch_id").alias("prev_batch_id")))

@@ -129,3 +129,28 @@ def business_metrics(country_rev: DataFrame, facts: DataFrame, daily_rev: DataFr
     total = (daily_rev.groupBy("batch_id").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("value"))
              .select("batch_id", F.lit("total_revenue").alias("metric_key"), "value"))
     return revenue.unionByName(fail).unionByName(total)
+
+
+def business_metrics_one_pass(facts: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """``business_metrics`` computed from one aggregation of the facts at the
+    (batch, country, written date) grain; the three metric families roll that
+    small table up, so the facts are scanned and shuffled once."""
+    cap = F.col("captured_amount")
+    grain = facts.groupBy(
+        "batch_id", F.coalesce("country_name", F.lit("Unmatched")).alias("country_name"),
+        F.substring("ordered_at", 1, 10).alias("date")).agg(
+        F.count("*").alias("n"), F.sum(cap).alias("cap"),
+        F.count_if(F.abs("reconciliation_delta") > tolerance).alias("fails"))
+
+    def zero_if_bad(c):
+        return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))),
+                      F.lit(0.0)).otherwise(c)
+    revenue = (grain.groupBy("batch_id", "country_name").agg(money(F.sum("cap")).alias("r"))
+               .select("batch_id", F.concat(F.lit("revenue:"), "country_name").alias("metric_key"),
+                       zero_if_bad(F.col("r")).alias("value")))
+    fail = (grain.groupBy("batch_id").agg((F.sum("fails") / F.greatest(F.sum("n"), F.lit(1))).alias("value"))
+            .select("batch_id", F.lit("failure_rate").alias("metric_key"), "value"))
+    daily = grain.groupBy("batch_id", "date").agg(money(F.coalesce(F.sum("cap"), F.lit(0.0))).alias("r"))
+    total = (daily.groupBy("batch_id").agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("value"))
+             .select("batch_id", F.lit("total_revenue").alias("metric_key"), "value"))
+    return revenue.unionByName(fail).unionByName(total)

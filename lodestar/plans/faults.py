@@ -117,7 +117,7 @@ def _payment_monitors(pays: DataFrame, rules: list, refs: dict, batch: str) -> l
 
 
 def _fact_monitors(facts: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
-    metrics = tx.business_metrics(tx.country_revenue(facts), facts, tx.daily_revenue(facts))
+    metrics = tx.business_metrics_one_pass(facts)
     recon = facts.where(F.abs("reconciliation_delta") > 0.01)
     return [_fired("revenue_metric", detect.metric_anomalies(metrics), batch),
             _fired("reconciliation", recon, batch)]

@@ -55,8 +55,7 @@ class Inputs:
         return feeds.clean_stock(self.table("stock_snapshots"))
 
     def business_metrics(self) -> DataFrame:
-        facts = self.fact_orders()
-        return tx.business_metrics(tx.country_revenue(facts), facts, tx.daily_revenue(facts))
+        return tx.business_metrics_one_pass(self.fact_orders())
 
     def order_counts(self) -> DataFrame:
         return self.order_feed.groupBy("batch_id").agg(F.count("*").alias("row_count"))
