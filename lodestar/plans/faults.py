@@ -69,25 +69,50 @@ def inject_scaled_capture(spark: SparkSession, data_dir: str, batch: str | None
 
 
 # ------------------------------------------------------------------ matrix
+#
+# All variants of one fault family (each fault applied to the target batch,
+# plus the untouched twin) are stacked into one input: the variant name
+# prefixes batch_id and is the dataset key of the baseline windows, so every
+# monitor runs once per family over all variants, each against its own history.
+
+SEP = "|"
+
+
+def _stack(variants: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, df in variants.items():
+        tagged = df.withColumn("batch_id", F.concat(F.lit(name + SEP), F.col("batch_id")))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
+def _variant(c):
+    return F.split(c, r"\|").getItem(0)
+
 
 def _fired(name: str, flagged: DataFrame, batch: str) -> DataFrame:
-    return (flagged.where(F.col("batch_id") == batch)
-            .agg(F.count("*").alias("findings"))
-            .select(F.lit(name).alias("monitor"), "findings"))
+    """Findings of a monitor on the target batch, per variant."""
+    return (flagged.where(F.split(F.col("batch_id"), r"\|").getItem(1) == batch)
+            .groupBy(_variant(F.col("batch_id")).alias("variant"))
+            .agg(F.count("*").alias("findings")).withColumn("monitor", F.lit(name)))
+
+
+def _keyed(df: DataFrame) -> DataFrame:
+    return df.withColumn(detect.KEY, _variant(F.col("batch_id")))
 
 
 def _order_monitors(feed: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
     contract = feed.select("batch_id", *ORDER_COLUMNS)
-    tp = profile.table_profile(contract)
-    counts = feed.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+    tp = _keyed(profile.table_profile(contract))
+    counts = _keyed(feed.groupBy("batch_id").agg(F.count("*").alias("row_count")))
     nulls = contract.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in ORDER_COLUMNS])
-    tall = nulls.select("batch_id", "row_count", F.explode(F.array(*[
+    tall = _keyed(nulls.select("batch_id", "row_count", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.col(c) / F.greatest(F.col("row_count"), F.lit(1))).alias("null_rate"))
-        for c in ORDER_COLUMNS])).alias("_c")).select("batch_id", "row_count", "_c.*")
-    rows = counts.withColumnRenamed("row_count", "rows")
+        for c in ORDER_COLUMNS])).alias("_c")).select("batch_id", "row_count", "_c.*"))
+    rows = _keyed(counts.withColumnRenamed("row_count", "rows"))
     res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_orders"],
                             {"src_orders": feed}, refs)
     out = [_fired("volume", detect.volume_anomalies(counts), batch),
@@ -101,15 +126,17 @@ def _order_monitors(feed: DataFrame, rules: list, refs: dict, batch: str) -> lis
 
 
 def _payment_monitors(pays: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
-    counts = pays.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+    counts = _keyed(pays.groupBy("batch_id").agg(F.count("*").alias("row_count")))
     dist = profile.value_distribution(pays.select("batch_id", "country_code", "payment_method"),
                                       ["country_code", "payment_method"])
-    fields = profile.delivered_fields(pays, PAYMENT_FIELDS, PAYMENT_TYPES).select("batch_id", "column_name")
+    fields = _keyed(profile.delivered_fields(pays, PAYMENT_FIELDS, PAYMENT_TYPES)
+                    .select("batch_id", "column_name"))
     res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_payments"],
                             {"src_payments": pays}, refs)
     out = [_fired("volume", detect.volume_anomalies(counts), batch),
            _fired("category_drift", detect.category_drift(
-               dist, counts.select("batch_id"), counts.withColumnRenamed("row_count", "rows")), batch),
+               dist, _keyed(counts.select("batch_id")),
+               counts.withColumnRenamed("row_count", "rows")), batch),
            _fired("schema_drift", detect.schema_drift(fields), batch)]
     if res is not None:
         out.append(_fired("quality_rules", res.where(~F.col("passed")), batch))
@@ -117,60 +144,68 @@ def _payment_monitors(pays: DataFrame, rules: list, refs: dict, batch: str) -> l
 
 
 def _fact_monitors(facts: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
-    metrics = tx.business_metrics_one_pass(facts)
+    metrics = _keyed(tx.business_metrics_one_pass(facts))
     recon = facts.where(F.abs("reconciliation_delta") > 0.01)
     return [_fired("revenue_metric", detect.metric_anomalies(metrics), batch),
             _fired("reconciliation", recon, batch)]
 
 
+def _window(df: DataFrame, batch: str) -> DataFrame:
+    """The target batch and the batches before it (monitors look back only)."""
+    return df.where(F.col("batch_id") <= batch)
+
+
 def fault_detection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fault, which monitors fire on the corrupted target batch and on
     its healthy twin (the same batch, uncorrupted)."""
     inp = Inputs(spark, data_dir)
-    # The three inputs feed sixteen corrupted variants each: persist them once.
-    feed = inp.order_feed.persist()
-    pays = inp.clean_payments().persist()
-    facts = inp.fact_orders().persist()
+    feed, pays, facts = inp.order_feed, inp.clean_payments(), inp.fact_orders()
     rules = rl.active_rules(inp.table("rule_log"))
     refs = reference_tables(inp)
     ob, pb, fb = latest_batch(feed), latest_batch(pays), latest_batch(facts)
-    cases = [
-        ("null_spike", "orders", ob, lambda b: _order_monitors(fi.null_spike(feed, b), rules, refs, ob)),
-        ("resend", "orders", ob, lambda b: _order_monitors(fi.resend(feed, b), rules, refs, ob)),
-        ("partial_batch", "payments", pb, lambda b: _payment_monitors(fi.partial_batch(pays, b), rules, refs, pb)),
-        ("country_recode", "payments", pb, lambda b: _payment_monitors(fi.country_recode(pays, b), rules, refs, pb)),
-        ("method_shift", "payments", pb, lambda b: _payment_monitors(fi.method_shift(pays, b), rules, refs, pb)),
-        ("negative_amounts", "payments", pb, lambda b: _payment_monitors(fi.negative_amounts(pays, b), rules, refs, pb)),
-        ("dropped_field", "payments", pb, lambda b: _payment_monitors(fi.dropped_field(pays, b), rules, refs, pb)),
-        ("scaled_capture", "facts", fb, lambda b: _fact_monitors(
-            fi.scaled_capture(facts, b).join(facts.select("batch_id", "order_id", "payment_id", "customer_id",
-                                                          "country_name").distinct(),
-                                             ["batch_id", "order_id", "payment_id"], "left")
-            .withColumn("ordered_at", F.lit(None).cast("string")), rules, refs, fb)),
+    feed, pays, facts = _window(feed, ob), _window(pays, pb), _window(facts, fb)
+    families = [
+        ("orders", ob, _order_monitors, {"null_spike": fi.null_spike(feed, ob), "resend": fi.resend(feed, ob)},
+         feed),
+        ("payments", pb, _payment_monitors, {
+            "partial_batch": fi.partial_batch(pays, pb), "country_recode": fi.country_recode(pays, pb),
+            "method_shift": fi.method_shift(pays, pb), "negative_amounts": fi.negative_amounts(pays, pb),
+            "dropped_field": fi.dropped_field(pays, pb)}, pays),
+        ("facts", fb, _fact_monitors, {"scaled_capture": fi.scaled_capture(facts, fb).join(
+            facts.select("batch_id", "order_id", "payment_id", "customer_id", "country_name",
+                         "ordered_at").dropDuplicates(["batch_id", "order_id", "payment_id"]),
+            ["batch_id", "order_id", "payment_id"], "left")},
+         facts.select("batch_id", "order_id", "payment_id", "amount", "captured_amount",
+                      "reconciliation_delta", "customer_id", "country_name", "ordered_at")),
     ]
-    parts, twins = [], {}
-    for fault, family, target, monitors in cases:
-        for variant, b in (("faulted", target), ("healthy_twin", NO_BATCH)):
-            if variant == "healthy_twin" and family in twins:
-                # the healthy twin is the untouched input: same for every fault
-                # of one family, so it is computed once
-                rows = twins[family]
-            else:
-                rows = None
-                for m in monitors(b):
-                    m = m.select(F.lit(target).alias("batch_id"), "monitor", "findings",
-                                 (F.col("findings") > 0).alias("fired"))
-                    rows = m if rows is None else rows.unionByName(m)
-                # one job per variant keeps each plan small; the few result rows
-                # are checkpointed to the shared folder
-                rows = rows.checkpoint()
-                if variant == "healthy_twin":
-                    twins[family] = rows
-            parts.append(rows.select(F.lit(fault).alias("fault"), "batch_id",
-                                     F.lit(variant).alias("variant"), "monitor", "findings", "fired"))
+    parts = []
+    for family, target, monitors, faulted, twin in families:
+        variants = dict(faulted)
+        variants["healthy_twin"] = twin.select(*next(iter(faulted.values())).columns)
+        stacked = _stack(variants)
+        found = None
+        for m in monitors(stacked, rules, refs, target):
+            found = m if found is None else found.unionByName(m)
+        names = spark.createDataFrame([(v, m) for v in variants for m in MONITORS[family]],
+                                      "variant string, monitor string")
+        grid = (names.join(found, ["variant", "monitor"], "left")
+                .select(F.lit(family).alias("family"), "variant", F.lit(target).alias("batch_id"),
+                        "monitor", F.coalesce("findings", F.lit(0)).alias("findings")))
+        parts.append(grid.checkpoint())   # one job per family; a few result rows
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    for df in (feed, pays, facts):
-        df.unpersist()
-    return out
+    twins = out.where(F.col("variant") == "healthy_twin").select(
+        "family", "monitor", F.col("findings").alias("twin_findings"))
+    faults = out.where(F.col("variant") != "healthy_twin")
+    return (faults.join(twins, ["family", "monitor"])
+            .select(F.col("variant").alias("fault"), "batch_id", "monitor", "findings",
+                    (F.col("findings") > 0).alias("fired"), "twin_findings",
+                    (F.col("twin_findings") > 0).alias("twin_fired")))
+
+
+MONITORS = {
+    "orders": ["volume", "duplicates", "null_spike", "numeric_drift", "quality_rules"],
+    "payments": ["volume", "category_drift", "schema_drift", "quality_rules"],
+    "facts": ["revenue_metric", "reconciliation"],
+}
