@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import array_median, ks_pvalue, with_robust_bounds, xlog2_ratio
 from .baseline import MIN_BASELINE, baseline_pairs, with_baseline_values
+from .ranks import running_sums
 
 KEY = "dataset_id"
 
@@ -129,14 +130,14 @@ def numeric_drift(values: DataFrame, batch_rows: DataFrame, column: str = "amoun
               .join(counts.withColumnRenamed("batch_id", "base_batch_id"), "base_batch_id")
               .groupBy("batch_id", "value").agg(F.sum("cnt").alias("base")))
     both = current.join(pooled, ["batch_id", "value"], "full").fillna(0, ["cur", "base"])
-    run = Window.partitionBy("batch_id").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("batch_id")
-    cum = both.select("batch_id",
-                      F.sum("cur").over(run).alias("c1"), F.sum("base").over(run).alias("c2"),
-                      F.sum("cur").over(whole).alias("n"), F.sum("base").over(whole).alias("m"))
-    stat = (cum.groupBy("batch_id")
-            .agg(F.max(F.abs(F.col("c1") / F.col("n") - F.col("c2") / F.col("m"))).alias("D"),
-                 F.first("n").alias("n"), F.first("m").alias("m"))
+    # a judged batch's group holds at most the distinct values of itself and
+    # its baseline batches: bound it from the per-batch counts
+    widest = counts.groupBy("batch_id").count().agg(F.max("count")).first()[0] or 0
+    cum = running_sums(both, ["batch_id"], "value", ["cur", "base"], biggest=widest * 13)
+    totals = both.groupBy("batch_id").agg(F.sum("cur").alias("n"), F.sum("base").alias("m"))
+    stat = (cum.join(totals, "batch_id")
+            .groupBy("batch_id", "n", "m")
+            .agg(F.max(F.abs(F.col("run_cur") / F.col("n") - F.col("run_base") / F.col("m"))).alias("D"))
             .where((F.col("n") >= min_rows) & (F.col("m") >= min_rows)))
     p = ks_pvalue(F.col("D"), F.col("n"), F.col("m"))
     return (stat.select("batch_id", F.col("D").alias("ks_statistic"), p.alias("p_value"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import round6
+from .ranks import exact_quantiles
 from ..sources.tables import ORDER_COLUMNS, ORDER_NUMERIC, ORDER_TYPES
 
 QUANTILES = [0.05, 0.5, 0.95]
@@ -69,26 +70,32 @@ def column_profile(df: DataFrame, columns: list[str] = ORDER_COLUMNS,
     for c in numeric:
         v = F.col(c).cast("double")
         aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                 F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-                 F.percentile(v, F.array(*[F.lit(q) for q in QUANTILES])).alias(f"{c}__q")]
+                 F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std")]
     wide = df.groupBy(batch).agg(*aggs)
+    # exact percentiles from per-value counts and distributed running counts,
+    # so no task holds a whole batch's distinct values
+    num_counts = (df.select(batch, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), (F.col(c).cast("double") + F.lit(0.0)).alias("value"))
+        for c in numeric])).alias("_v")).select(batch, "_v.*")
+        .where(F.col("value").isNotNull())
+        .groupBy(batch, "column_name", "value").agg(F.count("*").alias("cnt")))
+    quant = exact_quantiles(num_counts, [batch, "column_name"], QUANTILES)
     rows = []
     for c in columns:
         num = c in numeric
 
         def stat(name, c=c, num=num):
             return round6(F.col(f"{c}__{name}")) if num else F.lit(None).cast("double")
-
-        def q(i, c=c, num=num):
-            return round6(F.get(F.col(f"{c}__q"), i)) if num else F.lit(None).cast("double")
         rows.append(F.struct(
             F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
             F.col(f"{c}__nulls").alias("null_count"),
             (F.col(f"{c}__nulls") / F.greatest(F.col("_n"), F.lit(1))).alias("null_rate"),
             stat("min").alias("min_value"), stat("max").alias("max_value"),
-            stat("mean").alias("mean_value"), q(1).alias("median_value"),
-            stat("std").alias("std_value"), q(0).alias("p05"), q(2).alias("p95")))
+            stat("mean").alias("mean_value"), stat("std").alias("std_value")))
     tall = wide.select(batch, F.explode(F.array(*rows)).alias("_r")).select(batch, "_r.*")
+    quantiles = quant.select(batch, "column_name", round6(F.col("q0")).alias("p05"),
+                             round6(F.col("q1")).alias("median_value"), round6(F.col("q2")).alias("p95"))
+    tall = tall.join(quantiles, [batch, "column_name"], "left")
     distinct = (value_counts(df, columns, batch).groupBy(batch, "column_name")
                 .agg(F.count("*").alias("distinct_count")))
     out = tall.join(distinct, [batch, "column_name"], "left")

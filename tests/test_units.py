@@ -134,3 +134,30 @@ def test_replay_keeps_unhealthy_batches_out_of_later_baselines(spark):
     assert got["batch-20260113T0000"].baseline_size == 10
     assert got["batch-20260113T0000"].findings == ["quality_failure"]
     assert got["batch-20260113T0000"].health == 79.0
+
+
+@pytest.mark.parametrize("limit", [0, 10 ** 9])
+def test_running_sums_and_quantiles_on_both_paths(spark, limit):
+    from lodestar.operators.ranks import exact_quantiles, running_sums
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for g in ("a", "b", "c"):
+        vals = sorted({round(rnd.uniform(-50, 50), 2) for _ in range(300)})
+        rows += [(g, v, rnd.randint(1, 4)) for v in vals]
+    rows.append(("b", float("nan"), 2))   # NaN sorts above every number
+    df = spark.createDataFrame(rows, "g string, value double, cnt long")
+    got = {(r.g, r.value if r.value == r.value else "nan"): r.run_cnt
+           for r in running_sums(df, ["g"], "value", ["cnt"], partitions=5, group_rows_limit=limit).collect()}
+    for g in ("a", "b", "c"):
+        mine = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1] != r[1], r[1]))
+        acc = 0
+        for _, v, c in mine:
+            acc += c
+            assert got[(g, v if v == v else "nan")] == acc
+    q = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, ["g"], [0.05, 0.5], group_rows_limit=limit).collect()}
+    import numpy as np
+    for g in ("a", "c"):
+        expanded = np.repeat([r[1] for r in rows if r[0] == g], [r[2] for r in rows if r[0] == g])
+        assert q[g][0] == pytest.approx(np.quantile(expanded, 0.05))
+        assert q[g][1] == pytest.approx(np.quantile(expanded, 0.5))
