@@ -82,14 +82,16 @@ def run_batch_materialization(spark: SparkSession, data_dir: str, batch: str | N
     vol = (detect.volume_anomalies(hist).where(F.col("batch_id") == batch)
            .select("dataset_id", F.lit("volume").alias("kind"), "severity"))
     rules = rl.active_rules(inp.table("rule_log"))
-    res = rl.evaluate_rules(rules, rule_datasets(inp), reference_tables(inp))
+    # rules run on this batch only: the filter reaches the scans
+    datasets = {k: (v if k == "ref_customers" else v.where(F.col("batch_id") == batch))
+                for k, v in rule_datasets(inp).items()}
+    res = rl.evaluate_rules(rules, datasets, reference_tables(inp))
     sev = spark.createDataFrame([(r.rule_id, r.severity) for r in rules], "rule_id bigint, severity string")
-    qf = (res.where((F.col("batch_id") == batch) | (F.col("batch_id") == "current"))
-          .where(~F.col("passed")).join(sev, "rule_id")
-          .select("dataset_id", F.lit("quality_failure").alias("kind"), "severity"))
-    found = vol.unionByName(qf).withColumn("run_id", F.lit(0).cast("bigint")) \
-               .withColumn("finding_id", F.monotonically_increasing_id())
-    scores = hl.finding_health(found).select(F.col("dataset_id").alias("asset_id"), "health", "status")
+    mine = (res.where((F.col("batch_id") == batch) | (F.col("batch_id") == "current"))
+            .join(sev, "rule_id"))
+    scores = hl.health_from_results(mine, vol, ["dataset_id"]).select(
+        F.col("dataset_id").alias("asset_id"), "health", "status")
+    found = vol.select("dataset_id").unionByName(mine.where(~F.col("passed")).select("dataset_id"))
     nfind = found.groupBy(F.col("dataset_id").alias("asset_id")).agg(F.count("*").alias("findings"))
     out = (stage.join(lineage_levels(inp.table("assets")), "asset_id", "left")
            .join(nfind, "asset_id", "left").join(scores, "asset_id", "left")

@@ -161,3 +161,22 @@ def test_running_sums_and_quantiles_on_both_paths(spark, limit):
         expanded = np.repeat([r[1] for r in rows if r[0] == g], [r[2] for r in rows if r[0] == g])
         assert q[g][0] == pytest.approx(np.quantile(expanded, 0.05))
         assert q[g][1] == pytest.approx(np.quantile(expanded, 0.5))
+
+
+def test_rule_health_components_and_caps(spark):
+    from lodestar.operators.health import health_from_results
+    res = spark.createDataFrame(
+        [("d", "b1", "not_null", "failed", False, 0.001, "critical"),
+         ("d", "b2", "volume", "passed", True, 0.0, "critical"),
+         ("d", "b3", "range", "error", False, 1.0, "warning")],
+        "dataset_id string, batch_id string, kind string, status string, passed boolean, "
+        "observed double, severity string")
+    plain = {r.batch_id: r for r in health_from_results(res, None, ["dataset_id", "batch_id"],
+                                                         failing_rules_as_findings=False).collect()}
+    # a critical failing rule caps health at 59 when rules are scored alone
+    assert plain["b1"].health == 59.0 and plain["b1"].completeness == pytest.approx(99.9)
+    assert plain["b3"].validity == 0.0 and plain["b3"].health == 85.0
+    compat = {r.batch_id: r for r in health_from_results(res, None, ["dataset_id", "batch_id"]).collect()}
+    # reported as findings too, the same rule caps at 49 and pulls validity to 30
+    assert compat["b1"].health == 49.0 and compat["b1"].validity == 30.0
+    assert "b2" not in compat
