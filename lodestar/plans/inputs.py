@@ -18,6 +18,18 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
+        self._memo: dict = {}
+
+    def lineage(self):
+        """(edges, components, closure) of the registry, computed once per job:
+        the traversals are iterative and checkpointed, so their results are
+        reused rather than recomputed by every step that needs them."""
+        if "lineage" not in self._memo:
+            from ..operators import lineage as ln
+            assets = self.table("assets")
+            edges = ln.edges(assets)
+            self._memo["lineage"] = (edges, ln.components(assets, edges), ln.closure(edges))
+        return self._memo["lineage"]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
