@@ -66,3 +66,24 @@ def scaled_capture(facts: DataFrame, batch: str, factor: float = 2.0) -> DataFra
             .withColumn("reconciliation_delta", F.col("captured_amount") - F.col("amount"))
             .select("batch_id", "order_id", "payment_id", "amount", "captured_amount",
                     "reconciliation_delta"))
+
+
+def pause(df: DataFrame, batch: str) -> DataFrame:
+    """No batch arrives from ``batch`` on: keep only earlier batches."""
+    return df.where(F.col("batch_id") < F.lit(batch))
+
+
+def source_outage(run_log: DataFrame, run_id: int, asset: str,
+                  error: str = "source unavailable after retries") -> DataFrame:
+    """Mark run ``run_id`` failed at ``asset``: that stage fails with ``error``
+    and no rows, later stages are dropped, as when a source is unreachable."""
+    hit = F.col("run_id") == F.lit(run_id)
+    idx = F.array_position(F.transform("stages", lambda s: s["asset"]), F.lit(asset))
+    kept = F.when(idx > 0, F.slice("stages", 1, idx)).otherwise(F.col("stages"))
+    failed = F.transform(kept, lambda s: F.when(
+        s["asset"] == F.lit(asset),
+        F.struct(s["asset"].alias("asset"), F.lit("failed").alias("status"),
+                 F.lit(None).cast("bigint").alias("rows"), s["duration_ms"].alias("duration_ms"),
+                 F.lit(error).alias("error"))).otherwise(s))
+    return (run_log.withColumn("stages", F.when(hit & (idx > 0), failed).otherwise(F.col("stages")))
+            .withColumn("status", F.when(hit & (idx > 0), F.lit("failed")).otherwise(F.col("status"))))

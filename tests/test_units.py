@@ -180,3 +180,18 @@ def test_rule_health_components_and_caps(spark):
     # reported as findings too, the same rule caps at 49 and pulls validity to 30
     assert compat["b1"].health == 49.0 and compat["b1"].validity == 30.0
     assert "b2" not in compat
+
+
+def test_pause_and_source_outage_feed_the_monitors(spark, sf0001):
+    from lodestar.operators import faults
+    from lodestar.operators.detect import run_failure_findings
+    from lodestar.sources.tables import read_table
+    feed = read_table(spark, sf0001, "order_feed")
+    last = feed.agg(F.max("batch_id")).first()[0]
+    assert faults.pause(feed, last).where(F.col("batch_id") >= last).count() == 0
+    runs = read_table(spark, sf0001, "run_log")
+    rid = runs.where(F.col("status") == "succeeded").agg(F.min("run_id")).first()[0]
+    out = run_failure_findings(faults.source_outage(runs, rid, "src_payments")).where(F.col("run_id") == rid).collect()
+    assert len(out) == 1 and out[0].asset_id == "src_payments"
+    assert faults.source_outage(runs, rid, "src_payments").where(F.col("run_id") != rid).exceptAll(
+        runs.where(F.col("run_id") != rid)).count() == 0
