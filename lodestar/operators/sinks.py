@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 from ..functions.hashing import md5_prefix
 
 
-def write_batches(df: DataFrame, path: str, partition: str = "batch_id") -> None:
-    """Replace the partitions of the batches present in ``df`` (zstd Parquet)."""
-    (df.repartition(partition).write.mode("overwrite")
+ROWS_PER_FILE = 5_000_000
+
+
+def write_batches(df: DataFrame, path: str, partition: str = "batch_id",
+                  rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the partitions of the batches present in ``df`` (zstd Parquet).
+
+    Rows are shuffled by batch so each batch lands in few files; a batch
+    larger than ``rows_per_file`` is spread over several tasks by a hash salt
+    (sized from the largest batch), so one huge batch is never written by a
+    single task."""
+    largest = df.groupBy(partition).count().agg(F.max("count")).first()[0] or 0
+    salt = max(1, -(-largest // rows_per_file))
+    keys = [F.col(partition)]
+    if salt > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
+    (df.repartition(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(partition).parquet(path))
 
 
