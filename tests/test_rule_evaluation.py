@@ -135,3 +135,86 @@ def test_rule_evaluation_matches_direct_evaluation(spark, which):
     assert got.keys() == want.keys()
     diff = {k: (got[k], want[k]) for k in got if got[k] != want[k]}
     assert not diff, list(diff.items())[:5]
+
+
+def _failing_values(r, g, refs):
+    p, col = r.params or {}, r.column_name
+    s = g[col]
+    text = s.dtype == object
+    vals = [v for v in s if not (v is None or (isinstance(v, float) and math.isnan(v)))]
+    if r.kind == "unique":
+        counts = pd.Series(vals, dtype=object).value_counts()
+        return set(counts[counts > 1].index)
+    if r.kind == "accepted":
+        return {v for v in vals if str(v) not in p["accepted"]}
+    if r.kind == "range":
+        def bad(v):
+            x = _num(v, text)
+            return x is None or (p.get("min") is not None and x < p["min"]) or \
+                (p.get("max") is not None and x > p["max"])
+        return {v for v in vals if bad(v)}
+    if r.kind == "pattern":
+        return {v for v in vals if re.search(p["pattern"], str(v)) is None}
+    if r.kind == "reference":
+        keys = set(refs[p["ref_dataset"]][p["ref_column"]].dropna())
+        return {v for v in vals if v not in keys}
+    return set()
+
+
+def _as_key(v):
+    try:
+        return ("n", float(v))
+    except (TypeError, ValueError):
+        return ("s", str(v))
+
+
+@pytest.mark.parametrize("which", ["odd"])
+def test_failure_samples_match_direct_evaluation(spark, which):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    log, datasets, refs = _tables(d)
+    cur = log.sort_values("version").groupby("rule_id").tail(1)
+    results = brute_force(d)
+    got = {(r.rule_id, r.batch_id): r.sample for r in quality.rule_failure_samples(spark, d).collect()}
+    checked = 0
+    for _, r in cur.iterrows():
+        if not r.enabled or not _valid(r) or r.kind not in ("not_null", "unique", "accepted", "range",
+                                                             "pattern", "reference"):
+            continue
+        data = datasets.get(r.dataset_id)
+        if data is None or r.column_name not in data.columns:
+            continue
+        for b, g in data.groupby("batch_id"):
+            if results.get((r.rule_id, b), ("passed",))[0] != "failed":
+                continue
+            sample = got[(r.rule_id, b)]
+            if re.search("(?i)email|customer", r.column_name):
+                assert sample == []
+                continue
+            want = _failing_values(r, g, refs)
+            assert len(sample) == min(5, len(want))
+            assert {_as_key(v) for v in sample} <= {_as_key(v) for v in want}
+            checked += 1
+    assert checked > 0
+
+
+@pytest.mark.parametrize("which", ["sf0.001"])
+def test_suite_summary_and_findings_follow_results(spark, which):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    log, datasets, _ = _tables(d)
+    cur = log.sort_values("version").groupby("rule_id").tail(1).set_index("rule_id")
+    results = brute_force(d)
+    want = {}
+    for (rid, b), (status, observed, failed) in results.items():
+        ds, sev = cur.loc[rid, "dataset_id"], cur.loc[rid, "severity"]
+        w = want.setdefault((ds, b), [0, 0, 0, 0])
+        w[{"passed": 0, "failed": 1, "error": 2}[status]] += 1
+        w[3] += status != "passed" and sev == "critical"
+    got = {(r.dataset_id, r.batch_id): [r.rules_passed, r.rules_failed, r.rules_error, r.critical_failed]
+           for r in quality.rule_suite_batch_summary(spark, d).collect()}
+    assert got == want
+    findings = {(r.column_name, r.batch_id): (r.dataset_id, r.severity, r.failed_rows, r.total_rows)
+                for r in quality.quality_failure_findings(spark, d).collect()}
+    expect = {(f"rule:{rid}", b): (cur.loc[rid, "dataset_id"], cur.loc[rid, "severity"], failed,
+                                   len(datasets[cur.loc[rid, "dataset_id"]].query("batch_id == @b")))
+              for (rid, b), (status, _, failed) in results.items() if status != "passed"}
+    assert findings == expect
