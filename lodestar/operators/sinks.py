@@ -35,6 +35,15 @@ def write_batches(df: DataFrame, path: str, partition: str = "batch_id",
      .partitionBy(partition).parquet(path))
 
 
+def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replace the (multi-level) partitions present in ``df``; used for stores
+    keyed by (batch, micro-batch) so that a replayed micro-batch rewrites only
+    its own partitions."""
+    (df.repartition(*partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*partitions).parquet(path))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table at ``path``, or an empty one with ``schema``."""
     from py4j.protocol import Py4JJavaError

@@ -30,52 +30,75 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _touched_rows(spark: SparkSession, store: str, batches: list[str], schema: str) -> DataFrame:
+    """Stored rows of the given batches (partition pruning on batch_id)."""
+    return sinks.read_or_empty(spark, store, schema).where(F.col("batch_id").isin(*batches))
+
+
 def streaming_batch_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per-batch table profile kept exact however rows of a batch are split
-    across micro-batches: each micro-batch appends its per-distinct-row counts
-    (keyed by micro-batch id, so a replay replaces instead of adding), and the
-    profile is the aggregate of the stored counts."""
+    across micro-batches.
+
+    Each micro-batch stores its per-distinct-row counts under (batch_id,
+    micro-batch id) — a replay rewrites its own partitions instead of adding —
+    then recomputes the profile rows of the batches it touched from all their
+    stored counts and replaces those rows in the profile table."""
     path = path or fresh_path(spark, "stream-profiles")
     rows = _stream(spark, data_dir, "order_feed").select("batch_id", *ORDER_COLUMNS)
+    count_schema = ("order_id bigint, customer_id bigint, amount double, status string, "
+                    "ordered_at string, copies bigint, batch_id string, epoch long")
 
     def handle(df: DataFrame, epoch: int) -> None:
         counts = (df.groupBy("batch_id", *ORDER_COLUMNS).agg(F.count("*").alias("copies"))
                   .withColumn("epoch", F.lit(epoch)))
-        sinks.write_batches(counts, f"{path}/counts", partition="epoch")
+        sinks.write_partitions(counts, f"{path}/counts", ["batch_id", "epoch"])
+        touched = [r[0] for r in df.select("batch_id").distinct().collect()]
+        if not touched:
+            return
+        stored = _touched_rows(spark, f"{path}/counts", touched, count_schema)
+        merged = stored.groupBy("batch_id", *ORDER_COLUMNS).agg(F.sum("copies").alias("_copies"))
+        prof = merged.groupBy("batch_id").agg(
+            F.sum("_copies").alias("row_count"), F.lit(len(ORDER_COLUMNS)).alias("column_count"),
+            ((F.sum("_copies") - F.count("*")) / F.greatest(F.sum("_copies"), F.lit(1)))
+            .cast("double").alias("duplicate_rate"))
+        sinks.write_batches(prof, f"{path}/profiles")
     _run(rows.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
-    counts = spark.read.parquet(f"{path}/counts")
-    merged = counts.groupBy("batch_id", *ORDER_COLUMNS).agg(F.sum("copies").alias("_copies"))
-    return merged.groupBy("batch_id").agg(
-        F.sum("_copies").alias("row_count"), F.lit(len(ORDER_COLUMNS)).alias("column_count"),
-        ((F.sum("_copies") - F.count("*")) / F.greatest(F.sum("_copies"), F.lit(1)))
-        .cast("double").alias("duplicate_rate"))
+    return sinks.read_or_empty(spark, f"{path}/profiles",
+                               "row_count bigint, column_count int, duplicate_rate double, batch_id string") \
+        .select("batch_id", "row_count", "column_count", "duplicate_rate")
 
 
 def streaming_order_rule_checks(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Enabled order rules evaluated on streamed order batches.
 
-    Rows are landed per micro-batch (replays replace their own partition);
-    rule results of every touched batch are recomputed over all its landed
-    rows and replace that batch's stored results, so results are exact and
-    idempotent per (rule, batch)."""
+    Rows are landed under (batch_id, micro-batch id), so a replay rewrites its
+    own partitions; after each micro-batch the rules are evaluated on all
+    landed rows of the batches it touched and those batches' results are
+    replaced, keeping exactly one result per (rule, batch)."""
     path = path or fresh_path(spark, "stream-rules")
     inp = Inputs(spark, data_dir)
     rules = [r for r in rl.active_rules(inp.table("rule_log")) if r.dataset_id == "src_orders"]
     refs = {"ref_customers": inp.table("customer_directory")}
+    cols = ["rule_id", "batch_id", "status", "passed", "observed", "failed_count"]
+    feed_schema = SCHEMAS["order_feed"]
+    landed_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed_schema.fields
+                              if f.name != "batch_id") + ", batch_id string, epoch long"
 
     def handle(df: DataFrame, epoch: int) -> None:
-        sinks.write_batches(df.withColumn("epoch", F.lit(epoch)), f"{path}/rows", partition="epoch")
+        sinks.write_partitions(df.withColumn("epoch", F.lit(epoch)), f"{path}/rows", ["batch_id", "epoch"])
+        touched = [r[0] for r in df.select("batch_id").distinct().collect()]
+        if not touched or not rules:
+            return
+        landed = _touched_rows(spark, f"{path}/rows", touched, landed_schema).drop("epoch")
+        res = rl.evaluate_rules(rules, {"src_orders": landed}, refs)
+        if res is not None:
+            sinks.write_batches(res.select(*cols), f"{path}/results")
     _run(_stream(spark, data_dir, "order_feed").writeStream.foreachBatch(handle)
          .trigger(availableNow=True).option("checkpointLocation", f"{path}/_checkpoint").start())
-    landed = spark.read.parquet(f"{path}/rows").drop("epoch")
-    res = rl.evaluate_rules(rules, {"src_orders": landed}, refs)
-    cols = ["rule_id", "batch_id", "status", "passed", "observed", "failed_count"]
-    if res is None:
-        return spark.createDataFrame([], "rule_id bigint, batch_id string, status string, passed boolean, "
-                                         "observed double, failed_count bigint")
-    sinks.write_batches(res.select(*cols), f"{path}/results")
-    return spark.read.parquet(f"{path}/results").select(*cols)
+    return sinks.read_or_empty(spark, f"{path}/results",
+                               "rule_id bigint, status string, passed boolean, observed double, "
+                               "failed_count bigint, batch_id string").select(*cols)
 
 
 def streaming_hourly_volume(spark: SparkSession, data_dir: str, path: str | None = None,
