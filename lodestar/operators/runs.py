@@ -73,10 +73,18 @@ def latest_runs(run_log: DataFrame, k: int = 100) -> DataFrame:
 
 
 def stage_failures(run_log: DataFrame) -> DataFrame:
+    """Stage count, failures and exact median duration per asset.  The median
+    comes from per-(asset, duration) counts and running counts, so an asset
+    with very many runs is not sorted in one task."""
+    from .ranks import exact_quantiles
     s = run_log.select(F.explode("stages").alias("s")).select("s.*")
-    return s.groupBy("asset").agg(
-        F.count("*").alias("stage_runs"), F.count_if(F.col("status") == "failed").alias("failures"),
-        F.median("duration_ms").cast("double").alias("median_duration_ms"))
+    counts = (s.where(F.col("duration_ms").isNotNull())
+              .groupBy("asset", F.col("duration_ms").cast("double").alias("value"))
+              .agg(F.count("*").alias("cnt")))
+    med = exact_quantiles(counts, ["asset"], [0.5]).withColumnRenamed("q0", "median_duration_ms")
+    return (s.groupBy("asset").agg(F.count("*").alias("stage_runs"),
+                                   F.count_if(F.col("status") == "failed").alias("failures"))
+            .join(med, "asset", "left").select("asset", "stage_runs", "failures", "median_duration_ms"))
 
 
 def pending_stages(run_log: DataFrame, assets: DataFrame) -> DataFrame:
