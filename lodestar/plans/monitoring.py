@@ -147,10 +147,10 @@ def run_failure_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def freshness_sweep(spark: SparkSession, data_dir: str, as_of=None,
                     threshold_seconds: int = 180) -> DataFrame:
     """Assets not materialised within the threshold at ``as_of`` (default: the
-    latest run finish time in the log)."""
+    latest run submission in the log, the log's own "now")."""
     runs = Inputs(spark, data_dir).table("run_log")
     if as_of is None:
-        as_of = runs.agg(F.max("finished_at")).first()[0]
+        as_of = runs.agg(F.max("created_at")).first()[0]
     return detect.freshness_sweep(runs, as_of, threshold_seconds)
 
 
