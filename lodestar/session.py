@@ -20,6 +20,9 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # listing a table with thousands of batch partitions: a few dozen listing
+    # tasks, not one task per folder
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
