@@ -48,36 +48,46 @@ def clean_payments(pages: DataFrame) -> DataFrame:
 def chain_defects(pages: DataFrame) -> DataFrame:
     """Invalid page chains (stream_id) with a reason.
 
-    A chain is valid when: no two different rows share a page_offset; offsets
-    start at 0; no page has null items; each non-last page's next_offset equals
-    the next page's offset and exceeds its own; exactly one page, the last, has
-    a null next_offset.  Pages of one chain are few (one extraction of one
-    batch), so ordering them in a per-chain window is cheap."""
-    p = distinct_pages(pages)
-    w = Window.partitionBy("stream_id").orderBy("page_offset")
-    lead = F.lead("page_offset").over(w)
-    marked = p.select(
-        "stream_id", "batch_id", "page_offset", "next_offset",
-        F.col("items").isNull().alias("_null_items"),
-        lead.alias("_next_page"),
-        F.count("*").over(Window.partitionBy("stream_id", "page_offset")).alias("_same_offset"))
-    per_chain = marked.groupBy("stream_id").agg(
+    A chain is valid when no two different rows share a page_offset, offsets
+    start at 0, no page has null items, and the cursors form one path through
+    all pages in offset order ending at the only page with a null
+    next_offset.  The path condition is checked without ordering the pages:
+    every next_offset must exceed its own offset and name a page of the chain,
+    and every page but the first must be named exactly once.  An increasing
+    path that starts at offset 0 and reaches every page visits them in offset
+    order, so this equals "each next_offset is the next page's offset".  Only
+    aggregations and equi-joins on (stream, offset) are used, so a chain of
+    millions of pages is never ordered inside one task."""
+    p = distinct_pages(pages).select("stream_id", "batch_id", "page_offset", "next_offset",
+                                     F.col("items").isNull().alias("_null_items"))
+    offsets = p.select("stream_id", "page_offset").distinct().withColumn("_exists", F.lit(True))
+    links = (p.where(F.col("next_offset").isNotNull())
+             .select("stream_id", F.col("page_offset").alias("_from"),
+                     F.col("next_offset").alias("page_offset")))
+    link_ok = (links.join(offsets, ["stream_id", "page_offset"], "left")
+               .groupBy("stream_id").agg(F.count_if(F.col("_exists").isNull()
+                                                    | (F.col("page_offset") <= F.col("_from")))
+                                         .alias("_bad_links")))
+    indegree = links.groupBy("stream_id", "page_offset").agg(F.count("*").alias("_in"))
+    in_ok = (p.select("stream_id", "page_offset").join(indegree, ["stream_id", "page_offset"], "left")
+             .groupBy("stream_id").agg(
+                 F.count_if((F.col("page_offset") != 0) & (F.coalesce("_in", F.lit(0)) != 1))
+                 .alias("_bad_in"),
+                 F.count_if((F.col("page_offset") == 0) & F.col("_in").isNotNull()).alias("_into_first")))
+    per_chain = p.groupBy("stream_id").agg(
         F.min("batch_id").alias("batch_id"),  # a chain extracts one batch
-        F.max(F.col("_same_offset") > 1).alias("repeated_offset"),
+        (F.count("*") - F.count_distinct("page_offset")).alias("_repeated"),
         F.min("page_offset").alias("first_offset"),
         F.max("_null_items").alias("null_items"),
-        F.max(F.col("_next_page").isNotNull()
-              & (F.col("next_offset").isNull()
-                 | (F.col("next_offset") != F.col("_next_page"))
-                 | (F.col("next_offset") <= F.col("page_offset")))).alias("broken_link"),
-        F.count_if(F.col("next_offset").isNull()).alias("tails"),
-        F.max(F.col("_next_page").isNull() & F.col("next_offset").isNotNull()).alias("no_tail"))
-    reason = (F.when(F.col("repeated_offset"), F.lit("two different pages share an offset"))
+        F.count_if(F.col("next_offset").isNull()).alias("tails"))
+    c = per_chain.join(link_ok, "stream_id", "left").join(in_ok, "stream_id", "left")
+    reason = (F.when(F.col("_repeated") > 0, F.lit("two different pages share an offset"))
               .when(F.col("first_offset") != 0, F.lit("offsets do not start at 0"))
               .when(F.col("null_items"), F.lit("page without items"))
-              .when(F.col("broken_link"), F.lit("cursor does not advance to the next page"))
-              .when(F.col("no_tail") | (F.col("tails") != 1), F.lit("chain has no single tail")))
-    return (per_chain.select("stream_id", "batch_id", reason.alias("reason"))
+              .when(F.col("tails") != 1, F.lit("chain has no single tail"))
+              .when((F.coalesce("_bad_links", F.lit(0)) > 0) | (F.col("_bad_in") > 0)
+                    | (F.col("_into_first") > 0), F.lit("cursor does not advance to the next page")))
+    return (c.select("stream_id", "batch_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -44,3 +44,29 @@ def test_file_checksums_match_sha256(spark):
     got = {os.path.basename(r.path): r.sha256 for r in files.file_checksums(spark, d).collect()}
     assert got == {"a.csv": hashlib.sha256(GOOD.encode()).hexdigest(),
                    "b.csv": hashlib.sha256(BAD_HEADER.encode()).hexdigest()}
+
+
+def test_page_chain_validation_cases(spark):
+    from lodestar.sources.tables import SCHEMAS
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1)
+    item = [(1, 1, 1.0, "PK", "card", "x")]
+    # made-up page chains: (stream_id, page_offset, next_offset, items)
+    chains = {
+        1: [(0, 100, item), (100, 200, item), (200, None, item)],            # valid
+        2: [(0, 100, item), (100, None, item), (100, None, item)],           # identical refetch: valid
+        3: [(0, 100, item), (100, None, item), (100, None, None)],           # two different pages at 100
+        4: [(0, 100, item), (100, 200, item)],                                # no tail
+        5: [(0, 0, item), (100, None, item)],                                 # cursor does not advance
+        6: [(0, 200, item), (100, 200, item), (200, None, item)],            # skips page 100
+        7: [(0, None, None)],                                                 # null items
+        8: [(100, None, item)],                                               # does not start at 0
+        9: [(0, None, item), (100, None, item)],                              # two tails
+    }
+    rows = [(sid, f"batch-{sid}", off, nxt, t, its) for sid, pages in chains.items() for off, nxt, its in pages]
+    df = spark.createDataFrame(rows, SCHEMAS["payment_pages"])
+    landed, quarantine = feeds.land_payment_pages(df)
+    bad = {r.stream_id for r in quarantine.collect()}
+    assert bad == {3, 4, 5, 6, 7, 8, 9}
+    assert {r.stream_id for r in landed.collect()} == {1, 2}
+    assert landed.where("stream_id = 2").count() == 2
