@@ -218,3 +218,12 @@ def test_suite_summary_and_findings_follow_results(spark, which):
                                    len(datasets[cur.loc[rid, "dataset_id"]].query("batch_id == @b")))
               for (rid, b), (status, _, failed) in results.items() if status != "passed"}
     assert findings == expect
+
+
+@pytest.mark.parametrize("which", ["sf0.001"])
+def test_rule_definition_validation_matches_direct_check(spark, which):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    log = pd.read_parquet(os.path.join(d, "rule_log.parquet"))
+    want = {(r.rule_id, r.version): _valid(r) for _, r in log.iterrows()}
+    got = {(r.rule_id, r.version): r.valid for r in quality.rule_definition_validation(spark, d).collect()}
+    assert got == want and not all(want.values())

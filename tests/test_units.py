@@ -1,6 +1,7 @@
 """Unit tests on small frames built here, including odd rows."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +196,18 @@ def test_pause_and_source_outage_feed_the_monitors(spark, sf0001):
     assert len(out) == 1 and out[0].asset_id == "src_payments"
     assert faults.source_outage(runs, rid, "src_payments").where(F.col("run_id") != rid).exceptAll(
         runs.where(F.col("run_id") != rid)).count() == 0
+
+
+def test_observed_text_for_every_finding(spark, sf0001):
+    from lodestar.plans import estate
+    import pandas as pd
+    f = pd.read_parquet(os.path.join(sf0001, "findings.parquet")).drop_duplicates("finding_id")
+    got = {r.finding_id: r.observed_text for r in estate.observed_value_text(spark, sf0001).collect()}
+    for r in f.itertuples():
+        if r.observed is None or r.observed != r.observed:
+            assert got[r.finding_id] == "unavailable"
+        elif r.kind in ("null_spike", "duplicates", "quality_failure"):
+            assert got[r.finding_id] == f"{r.observed * 100:.2f}%"
+        else:
+            want = f"{r.observed:,.4g}"
+            assert float(got[r.finding_id].replace(",", "")) == pytest.approx(float(want.replace(",", "")), rel=1e-3)
