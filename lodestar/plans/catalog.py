@@ -28,7 +28,7 @@ JOBS.update({name: getattr(estate, name) for name in [
     "run_impact", "layer_counts", "asset_search", "incident_evidence", "observed_value_text",
     "recent_findings_per_dataset", "latest_business_evidence", "idempotent_run_admission",
     "run_seed", "run_stage_accounting", "retry_resolution", "run_success_rate", "latest_runs",
-    "stage_failure_summary", "resume_pending_stages", "estate_health_trend",
+    "stage_failure_summary", "resume_pending_stages", "estate_health_trend", "finding_titles",
 ]})
 JOBS.update({name: getattr(faults, name) for name in [
     "inject_null_spike", "inject_resend", "inject_partial_batch", "inject_country_recode",

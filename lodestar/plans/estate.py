@@ -105,6 +105,11 @@ def observed_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.observed_text(Inputs(spark, data_dir).table("findings"))
 
 
+def finding_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display title of every finding."""
+    return rp.finding_titles(Inputs(spark, data_dir).table("findings"))
+
+
 def recent_findings_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen most recent findings per dataset."""
     return rp.recent_per_dataset(Inputs(spark, data_dir).table("findings"))

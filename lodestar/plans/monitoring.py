@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.text import batch_time
 from ..operators import detect, profile, transforms as tx
 from ..sources.tables import ORDER_COLUMNS, PAYMENT_FIELDS, PAYMENT_TYPES
+from ..session import fresh_path
+from ..sources import feeds
 from .inputs import Inputs
 
 ORDERS = "src_orders"
@@ -175,14 +177,22 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).clean_orders()
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payments of the batches that satisfy the payment contract."""
-    return Inputs(spark, data_dir).clean_payments()
+def clean_payments(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Typed payments of the batches that satisfy the payment contract; the
+    failed batches, with their reason, are written to a report table."""
+    inp = Inputs(spark, data_dir)
+    inp.failed_payment_batches().write.mode("overwrite").parquet(
+        report_path or fresh_path(spark, "payment-batch-failures"))
+    return inp.clean_payments()
 
 
-def clean_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock lines cast strictly to whole numbers; failing batches excluded."""
-    return Inputs(spark, data_dir).clean_stock()
+def clean_stock(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Stock lines cast strictly to whole numbers; failing batches are left
+    out and written, with their count of bad lines, to a report table."""
+    inp = Inputs(spark, data_dir)
+    feeds.stock_batch_failures(inp.table("stock_snapshots")).write.mode("overwrite").parquet(
+        report_path or fresh_path(spark, "stock-batch-failures"))
+    return inp.clean_stock()
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
