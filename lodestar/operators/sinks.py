@@ -75,9 +75,13 @@ def latest_per_key(changes: DataFrame, key: list[str], order: list[str]) -> Data
 def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: list[str],
                  order: list[str]) -> DataFrame:
     """Merge ``changes`` into the keyed table at ``path`` (latest wins) and
-    write it to a new version folder; returns the merged table."""
+    replace the table with the result, which is returned.
+
+    The merged rows are checkpointed first, so the overwrite never reads the
+    files it is replacing."""
     current = read_or_empty(spark, path, changes.schema)
-    merged = latest_per_key(current.unionByName(changes), key, order)
+    merged = latest_per_key(current.unionByName(changes), key, order).checkpoint()
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return merged
 
 
