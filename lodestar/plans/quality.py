@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..operators import rules as rl
 from ..sources import feeds
-from ..sources.tables import PAYMENT_FIELDS
 from .inputs import Inputs
 
 RESULT_COLUMNS = ["rule_id", "batch_id", "status", "passed", "observed", "failed_count"]

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import profile, rules as rl, sinks
+from ..operators import rules as rl, sinks
 from ..session import fresh_path, table_path
 from ..sources.tables import ORDER_COLUMNS, SCHEMAS
 from ..plans.inputs import Inputs
