@@ -172,9 +172,12 @@ def metric_anomalies(metrics: DataFrame, rel: float = 0.40, floor_abs: float = 1
             .agg(F.collect_list(F.coalesce("base_value", F.lit(0.0))).alias("baseline"))
             .checkpoint())   # one row per (batch, key): materialised before the array math
     cur = m.select("batch_id", "metric_key", "value")
-    scored = with_robust_bounds(
-        grid.join(cur, ["batch_id", "metric_key"], "left")
-        .withColumn("value", F.coalesce("value", F.lit(0.0))), "baseline", rel, floor_abs)
+    # bounds are computed on the materialised grid before the join, so the
+    # outlier filter below refers to plain columns instead of being pushed
+    # down with the array expressions inlined into it
+    bounds = with_robust_bounds(grid, "baseline", rel, floor_abs).drop("baseline")
+    scored = (bounds.join(cur, ["batch_id", "metric_key"], "left")
+              .withColumn("value", F.coalesce("value", F.lit(0.0))))
     delta = F.round((F.col("value") - F.col("center"))
                     / F.greatest(F.col("center"), F.lit(1.0)) * 100, 2)
     return (scored.where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
