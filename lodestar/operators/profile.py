@@ -150,6 +150,9 @@ def approx_column_profile(df: DataFrame, columns: list[str] = ORDER_COLUMNS,
         v = F.col(c)
         if dtypes[c] in ("double", "float"):
             v = (v + F.lit(0.0)).cast("string")
+        elif dtypes[c] == "string":
+            # the sketch skips empty strings: prefix every text so '' counts
+            v = F.concat(F.lit("~"), v)
         aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"{c}__d"))
     q = F.col(quantile_column).cast("double")
     aggs.append(F.percentile_approx(F.when(~F.isnan(q), q),

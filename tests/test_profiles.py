@@ -32,25 +32,31 @@ def test_numeric_sample_is_bounded_reproducible_and_drawn_from_the_batch(spark,
         assert all(take[v] <= have[v] for v in take)
 
 
-@pytest.mark.parametrize("which", ["sf0.01"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_approximate_profile_is_close_to_exact(spark, which):
     d = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    feed = pd.read_parquet(os.path.join(d, "order_feed.parquet"))
     approx = monitoring.approx_batch_column_profile(spark, d).toPandas()
-    within, total = 0, 0
-    for r in approx.itertuples():
-        g = feed[feed.batch_id == r.batch_id]
-        col = g[r.column_name].dropna()
-        exact = col.astype(str).nunique() if r.column_name != "amount" else (col + 0.0).astype(str).nunique()
-        total += 1
-        within += abs(r.approx_distinct - exact) <= max(0.05 * exact, 0) or exact <= 100 and r.approx_distinct == exact
-        if r.column_name == "amount":
-            vals = np.sort(col[~np.isnan(col)].to_numpy())
-            n = len(vals)
-            for p, got in ((0.05, r.approx_p05), (0.5, r.approx_median), (0.95, r.approx_p95)):
-                assert got in set(vals)
-                rank = np.searchsorted(vals, got, side="left")
-                hi = np.searchsorted(vals, got, side="right") - 1
-                want = p * (n - 1)
-                assert min(abs(rank - want), abs(hi - want)) <= 0.01 * n + 1 or rank <= want <= hi
-    assert within / total >= 0.95
+    exact = monitoring.batch_column_profile(spark, d).select(
+        "batch_id", "column_name", "distinct_count").toPandas()
+    m = approx.merge(exact, on=["batch_id", "column_name"])
+    small = m[m.distinct_count <= 100]
+    assert (small.approx_distinct == small.distinct_count).all()
+    large = m[m.distinct_count > 100]
+    if len(large):
+        rel = (large.approx_distinct - large.distinct_count).abs() / large.distinct_count
+        assert (rel <= 0.05).mean() >= 0.95
+    feed = pq.read_table(os.path.join(d, "order_feed.parquet")).to_pandas(
+        types_mapper={pa.float64(): pd.Float64Dtype()}.get)
+    for r in approx[approx.column_name == "amount"].itertuples():
+        col = feed.loc[feed.batch_id == r.batch_id, "amount"]
+        vals = np.sort(col[col.notna()].astype(float).to_numpy())
+        vals = vals[~np.isnan(vals)]
+        n = len(vals)
+        if n == 0:
+            continue
+        for p, got in ((0.05, r.approx_p05), (0.5, r.approx_median), (0.95, r.approx_p95)):
+            assert got in set(vals)
+            lo = np.searchsorted(vals, got, side="left")
+            hi = np.searchsorted(vals, got, side="right") - 1
+            want = p * (n - 1)
+            assert lo - 0.01 * n - 1 <= want <= hi + 0.01 * n + 1
