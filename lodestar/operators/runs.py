@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import sha256_seed
 
-CORE_ID = r"^(src|ref|stg|cur|agg)_[a-z_]*$"   # core asset ids carry no '_<digits>'
+GENERATED_ID = r"_[0-9]"   # generated asset ids carry '_' followed by digits; core ids do not
 COMPLETED = ("succeeded", "failed")
 MAX_CORE = 10000
 
@@ -44,7 +44,8 @@ def stage_accounting(run_log: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def retry_resolution(run_log: DataFrame) -> DataFrame:
-    base = F.regexp_replace("idempotency_key", r":retry:.*$", "")
+    # drop only the last ':retry:' suffix: the greedy group keeps earlier ones
+    base = F.regexp_replace("idempotency_key", r"^(.*):retry:.*$", "$1")
     return run_log.groupBy(base.alias("base_key")).agg(
         F.count("*").alias("attempts"),
         F.coalesce(F.bool_or(F.col("status") == "succeeded"), F.lit(False)).alias("done"),
@@ -90,7 +91,7 @@ def stage_failures(run_log: DataFrame) -> DataFrame:
 def pending_stages(run_log: DataFrame, assets: DataFrame) -> DataFrame:
     """(batch_id, asset_id) core assets not yet committed for each batch with a
     non-rejected run."""
-    core = assets.where(F.col("asset_id").rlike(CORE_ID)).select("asset_id")
+    core = assets.where(~F.col("asset_id").rlike(GENERATED_ID)).select("asset_id")
     batches = run_log.where(F.col("status") != "rejected").select("batch_id").distinct()
     done = (run_log.select("batch_id", F.explode("stages").alias("s"))
             .where(F.col("s.status") == "succeeded")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import detect, health as hl, lineage as ln, rules as rl, sinks, transforms as tx
-from ..operators.runs import CORE_ID
+from ..operators.runs import GENERATED_ID
 from ..session import fresh_path
 from ..sources import feeds
 from .faults import latest_batch
@@ -43,7 +43,7 @@ def core_frames(inp: Inputs) -> dict[str, DataFrame]:
 
 def lineage_levels(assets: DataFrame) -> DataFrame:
     """(asset_id, level): longest hop count from a root among core assets."""
-    core = assets.where(F.col("asset_id").rlike(CORE_ID))
+    core = assets.where(~F.col("asset_id").rlike(GENERATED_ID))
     reach = ln.closure(ln.edges(core))
     lv = reach.groupBy(F.col("node_id").alias("asset_id")).agg(F.max("distance").alias("level"))
     return (core.select("asset_id").join(lv, "asset_id", "left")

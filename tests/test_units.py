@@ -211,3 +211,13 @@ def test_observed_text_for_every_finding(spark, sf0001):
         else:
             want = f"{r.observed:,.4g}"
             assert float(got[r.finding_id].replace(",", "")) == pytest.approx(float(want.replace(",", "")), rel=1e-3)
+
+
+def test_retry_resolution_drops_only_the_last_retry_suffix(spark):
+    from lodestar.operators.runs import retry_resolution
+    # made-up run submissions
+    rows = [(1, "k1", "failed"), (2, "k1:retry:1", "failed"), (3, "k1:retry:1:retry:2", "succeeded"),
+            (4, "k2", "failed"), (5, "k2:retry:1", "queued")]
+    df = spark.createDataFrame(rows, "run_id long, idempotency_key string, status string")
+    got = {r.base_key: (r.attempts, r.done, r.needs_retry) for r in retry_resolution(df).collect()}
+    assert got == {"k1": (2, False, True), "k1:retry:1": (1, True, False), "k2": (2, False, False)}
