@@ -39,10 +39,12 @@ def estate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count_if(F.col("status") == "critical").alias("critical"),
                    F.avg("health").alias("mean_health"))
     cur = rl.current_versions(inp.table("rule_log"))
-    r = cur.agg(F.count_if(F.col("enabled")).alias("enabled_rules"),
-                F.count_if(F.col("severity") == "critical").alias("critical_rules"))
-    # both sides are single-row aggregates
-    return a.join(r, how="inner", on=F.lit(True))
+    # rule counts are two numbers over the rule registry: computed first and
+    # added to the estate row as constants
+    enabled, critical = cur.agg(F.count_if(F.col("enabled")),
+                                F.count_if(F.col("severity") == "critical")).first()
+    return a.select("*", F.lit(enabled).cast("bigint").alias("enabled_rules"),
+                    F.lit(critical).cast("bigint").alias("critical_rules"))
 
 
 # ------------------------------------------------------------------ lineage
