@@ -209,14 +209,20 @@ def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | N
         touched = new.select("asset").distinct()
         times = sinks.read_or_empty(spark, f"{path}/times", schema + ", epoch long")
         gaps = materialization_gaps(times.join(touched, "asset", "left_semi"), threshold_seconds)
-        # alerts are stored per asset; the touched assets' partitions are replaced
-        sinks.write_batches(gaps.checkpoint(), f"{path}/alerts", partition="asset")
+        # alerts are stored per asset and the touched assets' partitions are
+        # replaced; an asset left without gaps gets an empty marker row so its
+        # old partition is replaced too
+        ts = F.lit(None).cast("timestamp")
+        marks = touched.join(gaps.select("asset").distinct(), "asset", "left_anti").select(
+            "asset", ts.alias("last_materialized"), ts.alias("alert_at"), ts.alias("next_materialized"))
+        sinks.write_batches(gaps.unionByName(marks).checkpoint(), f"{path}/alerts", partition="asset")
     _run(runs.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
     alerts = sinks.read_or_empty(spark, f"{path}/alerts",
                                  "last_materialized timestamp, alert_at timestamp, "
                                  "next_materialized timestamp, asset string")
-    return alerts.select("asset", "last_materialized", "alert_at", "next_materialized")
+    return (alerts.where(F.col("last_materialized").isNotNull())
+            .select("asset", "last_materialized", "alert_at", "next_materialized"))
 
 
 def streaming_incident_fold(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
