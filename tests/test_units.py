@@ -221,3 +221,22 @@ def test_retry_resolution_drops_only_the_last_retry_suffix(spark):
     df = spark.createDataFrame(rows, "run_id long, idempotency_key string, status string")
     got = {r.base_key: (r.attempts, r.done, r.needs_retry) for r in retry_resolution(df).collect()}
     assert got == {"k1": (2, False, True), "k1:retry:1": (1, True, False), "k2": (2, False, False)}
+
+
+def test_lineage_view_and_components_on_a_small_registry(spark):
+    from lodestar.operators import lineage
+    from lodestar.sources.tables import SCHEMAS
+    # made-up registry: a -> b -> c -> b (cycle), c -> d, 'ghost' is a parent that is no asset
+    rows = [("a", "raw", "sql", [], None, True, "x"), ("b", "staging", "transform", ["a", "c", "a"], "o", False, "x"),
+            ("c", "curated", "transform", ["b"], "o", False, "x"), ("d", "analytics", "transform", ["c", "ghost"], "o", False, "x"),
+            ("e", "raw", "csv", [], "o", False, "x")]
+    assets = spark.createDataFrame(rows, SCHEMAS["assets"])
+    edges = lineage.edges(assets)
+    assert edges.count() == 5
+    assert {r.source_id for r in edges.where("NOT parent_known").collect()} == {"ghost"}
+    view = {(r.node_id, r.direction): (r.distance, r.layer)
+            for r in lineage.neighbourhood(edges, assets, "c").collect()}
+    assert view == {("c", "self"): (0, "curated"), ("b", "down"): (1, "staging"), ("d", "down"): (1, "analytics"),
+                    ("b", "up"): (1, "staging"), ("a", "up"): (2, "raw")}
+    comps = {r.node_id: r.component_id for r in lineage.components(assets, edges).collect()}
+    assert comps == {"a": "a", "b": "a", "c": "a", "d": "a", "ghost": "a", "e": "e"}
