@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import transforms as tx
 from ..sources import feeds
+from ..session import shared_dir
 from ..sources.tables import read_table
 
 
@@ -19,6 +20,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self._memo: dict = {}
+        shared_dir(spark)   # checkpoints need the shared folder; fail early without it
 
     def lineage(self):
         """(edges, components, closure) of the registry, computed once per job:
