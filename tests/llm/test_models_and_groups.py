@@ -12,7 +12,7 @@ from lodestar.llm.near_dup import near_duplicates, shingles
 from lodestar.llm.piece_codec import PieceTable, code_rows, model_path, with_text, with_tokens
 from lodestar.llm.quality_model import FactorMachine
 from lodestar.llm.sharding import packed, rebalanced, sharded
-from lodestar.llm.toxicity import fit_severity, with_severity
+from lodestar.llm.toxicity import TOXIC, fit_severity, with_severity
 from lodestar.llm.url_rules import judged_urls
 from pyspark.sql import functions as F
 
@@ -121,7 +121,7 @@ def test_models_on_held_out_labels(spark):
     part = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     model = fit_severity(docs, labels.filter(~part))
     rest = with_severity(docs, model).join(labels.filter(part), "doc_id").toPandas()
-    assert rest[rest["toxic"] == 0]["severity"].max() < 0.25 < rest[rest["toxic"] == 1]["severity"].median()
+    assert ((rest["severity"] >= TOXIC) == (rest["toxic"] == 1)).mean() > 0.97
 
 
 def test_models_without_labels(spark):
