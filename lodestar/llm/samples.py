@@ -28,9 +28,9 @@ class Sparse:
 
     def __init__(self, rows: list, width: int, values: list | None = None):
         self.sizes = np.array([len(r) for r in rows], np.int64)
-        self.at = np.concatenate([np.asarray(r, np.int64) for r in rows]) if rows else np.empty(0, np.int64)
+        self.at = np.concatenate([np.asarray(r, np.int32) for r in rows]) if rows else np.empty(0, np.int32)
         self.values = np.ones(len(self.at), np.float32) if values is None else np.concatenate(values).astype(np.float32)
-        self.row = np.repeat(np.arange(len(rows)), self.sizes)
+        self.row = np.repeat(np.arange(len(rows), dtype=np.int32), self.sizes)
         self.width, self.n = width, len(rows)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:

@@ -86,7 +86,7 @@ def fit(x: Sparse, grade: np.ndarray, penalty: float = 2e-5, steps: int = 1000)
     return SeverityModel({int(features[i]): float(w[i]) for i in np.flatnonzero(w)}, thresholds.tolist())
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, most: int = 12_000, id_col: str = "doc_id",
+def fit_severity(docs: DataFrame, labels: DataFrame, most: int = 6_000, id_col: str = "doc_id",
                  text_col: str = "text") -> SeverityModel:
     """Fit on at most ``most`` labelled documents; ``labels`` has doc_id and toxic."""
     def make():
