@@ -15,14 +15,22 @@ ORDER_TIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9
               r"(\.[0-9]{1,6})?(Z|\+00:00)?$")
 
 
+# ASCII white space, which trimming removes at both ends.
+SPACES = " \t\n\x0b\f\r"
+
+
+def trimmed(c: Column) -> Column:
+    return F.btrim(c, F.lit(SPACES))
+
+
 def parse_whole(c: Column) -> Column:
     """Trimmed text read as a whole number, or null when it is not one."""
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("bigint"))
 
 
 def is_whole(c: Column) -> Column:
-    return F.coalesce(F.trim(c).rlike(WHOLE_NUMBER), F.lit(False))
+    return F.coalesce(trimmed(c).rlike(WHOLE_NUMBER), F.lit(False))
 
 
 def parse_order_time(c: Column) -> Column:
@@ -62,6 +70,7 @@ def significant4(x: Column) -> Column:
     mant_txt = F.regexp_replace(F.regexp_replace(F.format_string("%.3f", mant), r"0+$", ""),
                                 r"\.$", "")
     exp_txt = F.concat(F.when(e < 0, F.lit("e-")).otherwise(F.lit("e+")),
-                       F.lpad(F.abs(e).cast("string"), 2, "0"))
+                       F.format_string("%02d", F.abs(e)))
     sci = F.concat(mant_txt, exp_txt)
-    return F.when(x == 0, F.lit("0")).when((e < -4) | (e >= 4), sci).otherwise(fixed)
+    special = F.when(F.isnan(x), F.lit("nan")).when(ax == float("inf"), F.when(x > 0, F.lit("inf")).otherwise(F.lit("-inf")))
+    return F.coalesce(special, F.when(x == 0, F.lit("0")).when((e < -4) | (e >= 4), sci).otherwise(fixed))

@@ -95,8 +95,9 @@ def category_drift(distribution: DataFrame, batches: DataFrame, batch_rows: Data
             .join(pooled, ["batch_id", "column_name", "value"], "full")
             .fillna(0, ["cur_count", "base_count"]))
     w = Window.partitionBy("batch_id", "column_name")
-    p = F.col("base_count") / F.sum("base_count").over(w)
-    q = F.col("cur_count") / F.sum("cur_count").over(w)
+    # without any counted value on one side there is no mix to compare, hence no finding
+    p = F.try_divide("base_count", F.sum("base_count").over(w))
+    q = F.try_divide("cur_count", F.sum("cur_count").over(w))
     terms = both.select("batch_id", "column_name", p.alias("p"), q.alias("q"))
     m = (F.col("p") + F.col("q")) / 2
     div = (terms.groupBy("batch_id", "column_name")

@@ -73,7 +73,7 @@ def finding_titles(findings: DataFrame) -> DataFrame:
     """Display title of every finding: the kind with underscores as spaces and
     only its first letter upper case, then ' · ' and the column when there is one."""
     words = F.regexp_replace("kind", "_", " ")
-    kind = F.concat(F.upper(F.substring(words, 1, 1)), F.lower(F.substring(words, 2, 1 << 20)))
+    kind = F.concat(F.upper(F.substring(words, 1, 1)), F.lower(F.substring(words, 2, 2**31 - 1)))
     col = F.col("column_name")
     title = F.when(col.isNotNull() & (col != ""), F.concat(kind, F.lit(" · "), col)).otherwise(kind)
     return distinct_findings(findings).select("finding_id", "dataset_id", title.alias("title"))

@@ -38,7 +38,7 @@ def regex_error(patterns: pd.Series) -> pd.Series:
             re.compile(p)
             return None
         except re.error as exc:
-            return str(exc)[:120]
+            return str(exc)
     return patterns.map(check)
 
 

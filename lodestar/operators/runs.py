@@ -9,7 +9,6 @@ from ..functions.hashing import sha256_seed
 
 GENERATED_ID = r"_[0-9]"   # generated asset ids carry '_' followed by digits; core ids do not
 COMPLETED = ("succeeded", "failed")
-MAX_CORE = 10000
 
 
 def admission(run_log: DataFrame) -> DataFrame:
@@ -96,14 +95,10 @@ def pending_stages(run_log: DataFrame, assets: DataFrame) -> DataFrame:
     done = (run_log.select("batch_id", F.explode("stages").alias("s"))
             .where(F.col("s.status") == "succeeded")
             .select("batch_id", F.col("s.asset").alias("asset_id")).distinct())
-    # The core is the registry's fixed set of pipeline assets; its ids are
-    # metadata, collected with a size check and spread over the batches.
-    ids = sorted(r[0] for r in core.limit(MAX_CORE + 1).collect())
-    if len(ids) > MAX_CORE:
-        raise ValueError(f"more than {MAX_CORE} core assets")
-    if not ids:
-        return batches.select("batch_id", F.lit(None).cast("string").alias("asset_id")).limit(0)
-    grid = batches.withColumn("asset_id", F.explode(F.array(*[F.lit(i) for i in ids])))
+    # one row with the ids of all core assets, spread over the batches
+    ids = core.agg(F.collect_set("asset_id").alias("ids")).withColumn("every", F.lit(1))
+    grid = batches.withColumn("every", F.lit(1)).join(ids, "every").select(
+        "batch_id", F.explode("ids").alias("asset_id"))
     return grid.join(done, ["batch_id", "asset_id"], "left_anti")
 
 

@@ -7,31 +7,21 @@ and leaves the others untouched."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.hashing import md5_prefix
 
 
-ROWS_PER_FILE = 5_000_000
-
-
-def write_batches(df: DataFrame, path: str, partition: str = "batch_id",
-                  rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_batches(df: DataFrame, path: str, partition: str = "batch_id") -> None:
     """Replace the partitions of the batches present in ``df`` (zstd Parquet).
 
-    Rows are shuffled by batch so each batch lands in few files; a batch
-    larger than ``rows_per_file`` is spread over several tasks by a hash salt
-    (sized from the largest batch), so one huge batch is never written by a
-    single task."""
-    largest = df.groupBy(partition).count().agg(F.max("count")).first()[0] or 0
-    salt = max(1, -(-largest // rows_per_file))
-    keys = [F.col(partition)]
-    if salt > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
-    (df.repartition(*keys).write.mode("overwrite")
+    Rows are rebalanced by batch: each batch lands in few files, and adaptive
+    execution splits one too large for a single task.  The input is computed once."""
+    (df.hint("rebalance", F.col(partition)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(partition).parquet(path))
 
 
@@ -45,12 +35,14 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema``."""
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
+    """The stored table at ``path``, or an empty one with ``schema`` where nothing
+    has been stored yet.  Any other failure to read is raised: taking it for an
+    empty store would lose the stored rows on the next write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except (AnalysisException, Py4JJavaError):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -74,15 +66,17 @@ def latest_per_key(changes: DataFrame, key: list[str], order: list[str]) -> Data
 
 def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: list[str],
                  order: list[str]) -> DataFrame:
-    """Merge ``changes`` into the keyed table at ``path`` (latest wins) and
-    replace the table with the result, which is returned.
-
-    The merged rows are checkpointed first, so the overwrite never reads the
-    files it is replacing."""
-    current = read_or_empty(spark, path, changes.schema)
-    merged = latest_per_key(current.unionByName(changes), key, order).checkpoint()
-    merged.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return merged
+    """Merge ``changes`` into the keyed table at ``path`` (latest wins) and return
+    the result.
+
+    Each merge writes the table's next version beside the current one, which stays
+    untouched: a crash halfway leaves the stored rows as they were."""
+    versions = read_or_empty(spark, path, T.StructType(changes.schema.fields + [T.StructField("version", T.IntegerType())]))
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    current = versions.where(F.col("version") == newest).drop("version")
+    target = f"{path}/version={newest + 1}"
+    latest_per_key(current.unionByName(changes), key, order).write.option("compression", "zstd").parquet(target)
+    return spark.read.parquet(target)
 
 
 def fingerprint(order_feed: DataFrame) -> DataFrame:

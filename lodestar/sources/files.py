@@ -22,15 +22,18 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 def read_stock_csv(spark: SparkSession, path: str, required: list[str] = STOCK_COLUMNS) -> DataFrame:
     """Stock lines of the CSV files at ``path`` as text, with the file name.
 
-    Raises when the header lacks a required column, as a contract failure."""
-    missing = [c for c in required if c not in csv_header(spark, path)]
+    Columns go by the names in the header, whatever their order.  Raises when the
+    header lacks a required column, and on reading when a file's header differs
+    from that of the others, as a contract failure."""
+    header = csv_header(spark, path)
+    missing = [c for c in required if c not in header]
     if missing:
         raise ValueError(f"stock CSV lacks required columns {missing}")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in required]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header]
                           + [T.StructField(CORRUPT, T.StringType())])
-    df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").option("enforceSchema", False)
           .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
-    return df.withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    return df.select(*required, CORRUPT).withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
 
 
 def file_checksums(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -29,6 +29,17 @@ def test_merge_keeps_stored_rows_missing_from_a_later_delivery(spark, odd_dir):
     first = changes.where(F.col("customer_id") % 2 == 0)
     second = changes.where(F.col("customer_id") % 2 == 1)
     sinks.merge_latest(spark, first, path, ["customer_id"], ["updated_at"])
-    sinks.merge_latest(spark, second, path, ["customer_id"], ["updated_at"])
-    stored = spark.read.parquet(path)
+    stored = sinks.merge_latest(spark, second, path, ["customer_id"], ["updated_at"])
     assert stored.count() == changes.select("customer_id").distinct().count()
+
+
+def test_an_unreadable_store_stops_the_merge(spark):
+    import pytest
+    from lodestar.operators import sinks
+    path = fresh_path(spark, "unreadable")
+    changes = spark.createDataFrame([(1, 5)], "id long, at long")
+    sinks.merge_latest(spark, changes, path, ["id"], ["at"])
+    changes.selectExpr("cast(id as string) id", "array(at) at").write.mode("overwrite").parquet(f"{path}/version=1")
+    with pytest.raises(Exception):
+        sinks.merge_latest(spark, changes, path, ["id"], ["at"])
+    assert spark.read.parquet(f"{path}/version=1").count() == 1

@@ -70,3 +70,13 @@ def test_page_chain_validation_cases(spark):
     assert bad == {3, 4, 5, 6, 7, 8, 9}
     assert {r.stream_id for r in landed.collect()} == {1, 2}
     assert landed.where("stream_id = 2").count() == 2
+
+
+def test_csv_columns_go_by_name(spark, tmp_path):
+    from lodestar.sources import files
+    (tmp_path / "a.csv").write_text("quantity,product_id,updated_at,supplier\n7,21,2026-01-05,acme\n")
+    row = files.read_stock_csv(spark, str(tmp_path)).first()
+    assert (row.product_id, row.quantity, row.supplier) == ("21", "7", "acme")
+    (tmp_path / "b.csv").write_text("product_id,quantity,supplier,updated_at\n21,7,acme,2026-01-05\n")
+    with pytest.raises(Exception):
+        files.read_stock_csv(spark, str(tmp_path)).collect()

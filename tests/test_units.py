@@ -240,3 +240,13 @@ def test_lineage_view_and_components_on_a_small_registry(spark):
                     ("b", "up"): (1, "staging"), ("a", "up"): (2, "raw")}
     comps = {r.node_id: r.component_id for r in lineage.components(assets, edges).collect()}
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "a", "ghost": "a", "e": "e"}
+
+
+def test_general_notation_keeps_long_exponents(spark):
+    from lodestar.functions.text import parse_whole, significant4
+    from pyspark.sql import functions as F
+    values = [1e100, 1.5e-120, 12346.0, 0.7154, float("inf"), float("-inf"), float("nan")]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select(significant4(F.col("x"))).collect()
+    assert [r[0] for r in rows] == [f"{v:,.4g}" for v in values]
+    tabbed = spark.createDataFrame([("\t15 \n",)], "x string").select(parse_whole(F.col("x")))
+    assert tabbed.first()[0] == 15
