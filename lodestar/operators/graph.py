@@ -24,21 +24,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     links = _stored(edges.filter(a != b).select(F.greatest(a, b).alias("hi"),
                                                 F.least(a, b).alias("lo")).distinct())
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo") % (1 << 40))).first()
-        if state == before:
-            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
-                links.select("lo", "lo").distinct())
-        before = state
+    while not _are_stars(links):
         links = _stored(_small_star(_large_star(links)))
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
+        links.select("lo", "lo").distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or linked to one centre alone."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("lo", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter(
+        "up + down > 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     near = links.union(links.select("lo", "hi")).toDF("node", "other")
     least = near.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
     return near.filter("other > node").join(least, "node").select(
-        F.col("other").alias("hi"), F.col("least").alias("lo")).distinct()
+        F.col("other").alias("hi"), F.col("least").alias("lo"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
