@@ -11,13 +11,17 @@ Jaccard similarity varies less than that of 128 separate minima.
 3. Pairs are confirmed on the full sets, and confirmed links are contracted to
    components.
 4. Buckets are dealt anew, with other value combinations and other pivots, for
-   members whose components still differ, until rounds bring no new link.
+   members whose components still differ, until a deal brings no new link.  These
+   deals mix coarse and fine buckets: in a fine one, a document at the edge of a
+   large group meets its few true neighbours.
 
 Documents of similarity 0.8 miss each other in all first buckets with a
 probability of about 5e-8."""
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
@@ -85,11 +89,11 @@ def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataF
 
 def bands(round_no: int) -> list[list[int]]:
     """Positions of the signature values in each band: first 32 bands of four that
-    use every value once, later 48 random combinations of eight."""
+    use every value once, later 48 random combinations each of 8, 12 and 16."""
     if round_no == 0:
         return np.arange(VALUES).reshape(4, 32).T.tolist()
     random = np.random.default_rng(round_no)
-    return [random.choice(VALUES, 8, replace=False).tolist() for _ in range(48)]
+    return [random.choice(VALUES, size, replace=False).tolist() for size in (8, 12, 16) for _ in range(48)]
 
 
 def pivot_pairs(nodes: DataFrame, round_no: int) -> DataFrame:
@@ -104,7 +108,8 @@ def pivot_pairs(nodes: DataFrame, round_no: int) -> DataFrame:
                         F.explode(keys).alias("key"))
     pivots = rows.groupBy("key").agg(
         F.min(F.struct("rank", "doc_id", "component", "n_shingles", "least")).alias("pivot"),
-        F.count("*").alias("n")).filter("n > 1").select("key", "pivot")
+        F.min("component").alias("first"), F.max("component").alias("last")
+    ).filter("first < last").select("key", "pivot")
     return rows.join(pivots, "key").filter(
         "component != pivot.component and n_shingles >= pivot.least and pivot.n_shingles >= least"
     ).select(F.greatest("doc_id", "pivot.doc_id").alias("a"),
@@ -131,16 +136,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text", quiet_rounds: int = 2) -> DataFrame:
+                    text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept, text_hash) for every row of ``docs``.
 
     Documents are linked when 100 * intersection >= ``percent`` * union of their
     shingle sets.  ``component_id`` is the smallest id reachable over links, and
     ``kept`` marks the document that has this id.  A null, empty or blank text has
     no shingles and is linked with nothing.  Rows without an id have no component
-    and stay.  Repeated rows get equal results.  Other columns are ignored.
-
-    The search ends after ``quiet_rounds`` successive deals without a new link."""
+    and stay.  Repeated rows get equal results.  Other columns are ignored."""
     signed = stored(signatures(docs, words, id_col, text_col), "signatures")
     classes = stored(
         signed.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
@@ -154,18 +157,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                    .join(near, "doc_id", "left_semi"), "texts")
     crowd = stored(classes.join(near, "doc_id", "left_semi"), "crowd")
 
-    links = stored(confirmed(pairs, texts, words, percent), "confirmed")
-    labels = connected_components(links)
-    quiet, round_no = 0, 0
-    while quiet < quiet_rounds:
-        round_no += 1
+    labels = connected_components(stored(confirmed(pairs, texts, words, percent), "confirmed"))
+    for round_no in count(1):
         nodes = crowd.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
         found = stored(confirmed(pivot_pairs(nodes, round_no), texts, words, percent), "confirmed")
-        quiet = quiet + 1 if found.isEmpty() else 0
-        if not quiet:
-            links = links.union(found)
-            labels = connected_components(links)
+        if found.isEmpty():
+            break
+        labels = connected_components(labels.union(found))
 
     members = classes.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
