@@ -86,39 +86,3 @@ def exact_quantiles(counts: DataFrame, keys: list[str], probs: list[float],
             .otherwise(F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")))
             .alias(f"q{i}") for i in range(len(probs))]
     return picked.select(*keys, *outs)
-
-
-def sessions(df: DataFrame, keys: list[str], time: str, tie: str, gap_seconds: int,
-             group_rows_limit: int = GROUP_ROWS_LIMIT, partitions: int | None = None) -> DataFrame:
-    """Add ``session``: per ``keys``, rows ordered by (time, tie) start a new
-    session when more than ``gap_seconds`` follow the previous row.
-
-    Small groups use a lag window per group.  Beyond ``group_rows_limit`` the
-    rows are range-partitioned by (keys, time, tie): the previous row of the
-    first row in a partition slice is the latest time of the same key in
-    earlier partitions (a table of at most partitions x keys rows), and the
-    session number is a distributed running sum of the new-session flags."""
-    order = F.struct(F.col(time), F.col(tie))
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if biggest <= group_rows_limit:
-        w = Window.partitionBy(*keys).orderBy(time, tie)
-        gap = F.col(time).cast("long") - F.lag(time).over(w).cast("long")
-        flagged = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-        return flagged.withColumn("session", F.sum("_new").over(
-            w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn("_o", order).repartitionByRange(n, *keys, "_o")
-              .withColumn(PID, F.spark_partition_id()).checkpoint())
-    w = Window.partitionBy(PID, *keys).orderBy("_o")
-    local_prev = F.lag(time).over(w)
-    last = ranged.groupBy(PID, *keys).agg(F.max(time).alias("_last"))
-    earlier = last.select(PID, *keys, F.max("_last").over(
-        Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    prev = (ranged.withColumn("_prev", local_prev).join(earlier, [PID, *keys])
-            .withColumn("_prev", F.coalesce("_prev", "_carry")))
-    gap = F.col(time).cast("long") - F.col("_prev").cast("long")
-    flagged = prev.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)) \
-                  .select(*df.columns, "_o", "_new")
-    run = running_sums(flagged, keys, "_o", ["_new"], partitions=partitions, group_rows_limit=0)
-    return run.withColumnRenamed("run__new", "session").drop("_o", "_new")

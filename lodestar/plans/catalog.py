@@ -42,6 +42,7 @@ JOBS.update({name: getattr(landing, name) for name in [
 JOBS.update({name: getattr(incident_jobs, name) for name in [
     "incident_correlation", "incident_recovery", "incident_timeline", "investigation_report",
     "citation_check", "incident_listing", "incident_report_export", "incident_detail",
+    "operator_incident_update", "dataset_owner_assignment",
 ]})
 JOBS.update({name: getattr(streaming_jobs, name) for name in [
     "streaming_batch_profiles", "streaming_order_rule_checks", "streaming_hourly_volume",

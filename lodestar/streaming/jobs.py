@@ -230,9 +230,8 @@ def streaming_incident_fold(spark: SparkSession, data_dir: str, path: str | None
 
     Each micro-batch appends its new findings to a store (redelivered ids add
     nothing), then re-folds the lineage components it touched from the store
-    and replaces those components' incident assignments, so the stored
-    incidents always equal the batch fold of the findings seen so far.
-    Recovery is then judged from the run log for the final incidents."""
+    and replaces those components' incident events, recovery included, so the
+    stored incidents always equal the batch fold of the findings seen so far."""
     from ..operators import incidents as inc, lineage as ln
     path = path or fresh_path(spark, "stream-incidents")
     inp = Inputs(spark, data_dir)
@@ -251,14 +250,8 @@ def streaming_incident_fold(spark: SparkSession, data_dir: str, path: str | None
         mine = (stored.join(comps.withColumnRenamed("node_id", "dataset_id"), "dataset_id", "left")
                 .withColumn("component_id", F.coalesce("component_id", "dataset_id"))
                 .join(touched, "component_id", "left_semi").drop("component_id"))
-        assign = inc.correlate(mine, comps, reach)
-        keyed = (assign.join(mine.select("finding_id", "dataset_id"), "finding_id")
-                 .join(comps.withColumnRenamed("node_id", "dataset_id"), "dataset_id", "left")
-                 .withColumn("component_id", F.coalesce("component_id", "dataset_id")).drop("dataset_id"))
-        sinks.write_batches(keyed.checkpoint(), f"{path}/assignments", partition="component_id")
+        events = inc.correlate(mine, comps, reach, inp.table("run_log"))
+        sinks.write_batches(events.checkpoint(), f"{path}/events", partition="component_id")
     _run(findings.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
-    stored = spark.read.parquet(f"{path}/findings")
-    assign = spark.read.parquet(f"{path}/assignments").drop("component_id")
-    rows = inc.incidents(stored, assign)
-    return rows.join(inc.recovery(rows, stored, inp.table("run_log")), "incident_id", "left")
+    return inc.incidents(spark.read.parquet(f"{path}/events"))
