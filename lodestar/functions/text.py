@@ -43,12 +43,19 @@ def parse_order_time(c: Column) -> Column:
 
 def batch_time(batch_id: Column) -> Column:
     """UTC minute encoded in a batch id 'batch-YYYYMMDDTHHMM'."""
-    return F.try_to_timestamp(F.substring(batch_id, 7, 13), F.lit("yyyyMMdd'T'HHmm"))
+    return F.try_to_timestamp(F.concat(F.substring(batch_id, 7, 13), F.lit("Z")), F.lit("yyyyMMdd'T'HHmmX"))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def batch_id_of(ts: Column) -> Column:
-    """Batch id of a slot start time."""
-    return F.concat(F.lit("batch-"), F.date_format(ts, "yyyyMMdd'T'HHmm"))
+    """Batch id of a slot start time, in UTC."""
+    minute = F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 60)
+    return F.concat(F.lit("batch-"), F.date_format(utc_date(ts), "yyyyMMdd"), F.lit("T"),
+                    F.format_string("%02d%02d", F.floor(minute / 60), minute % 60))
 
 
 def significant4(x: Column) -> Column:

@@ -131,10 +131,7 @@ def numeric_drift(values: DataFrame, batch_rows: DataFrame, column: str = "amoun
               .join(counts.withColumnRenamed("batch_id", "base_batch_id"), "base_batch_id")
               .groupBy("batch_id", "value").agg(F.sum("cnt").alias("base")))
     both = current.join(pooled, ["batch_id", "value"], "full").fillna(0, ["cur", "base"])
-    # a judged batch's group holds at most the distinct values of itself and
-    # its baseline batches: bound it from the per-batch counts
-    widest = counts.groupBy("batch_id").count().agg(F.max("count")).first()[0] or 0
-    cum = running_sums(both, ["batch_id"], "value", ["cur", "base"], biggest=widest * 13)
+    cum = running_sums(both, ["batch_id"], "value", ["cur", "base"])
     totals = both.groupBy("batch_id").agg(F.sum("cur").alias("n"), F.sum("base").alias("m"))
     stat = (cum.join(totals, "batch_id")
             .groupBy("batch_id", "n", "m")

@@ -14,32 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PID = "_pid"
-# Largest group (rows per key) that one task may sort for a plain window; a
-# bigger group takes the range-partitioned path.
-GROUP_ROWS_LIMIT = 2_000_000
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str],
-                 partitions: int | None = None, group_rows_limit: int = GROUP_ROWS_LIMIT,
-                 biggest: int | None = None) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Add ``run_<c>`` = sum of ``c`` over rows of the same ``keys`` with
     ``order`` at or before the row's, for each ``c`` in ``sums``.  Rows must be
-    unique per (keys, order).
-
-    The largest group is measured first: groups within ``group_rows_limit``
-    use a plain window per group; beyond it the range-partitioned form runs,
-    which never holds more than one range partition in a task.  A caller that
-    knows an upper bound of the largest group passes it as ``biggest``."""
-    if biggest is None:
-        biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if biggest <= group_rows_limit:
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(*df.columns, *[F.sum(c).over(w).alias(f"run_{c}") for c in sums])
-    return _range_running_sums(df, keys, order, sums, partitions)
-
-
-def _range_running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str],
-                        partitions: int | None) -> DataFrame:
+    unique per (keys, order).  No task holds more than one range partition."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Partition ids must stay fixed between the two uses below, so the
@@ -59,12 +40,11 @@ def _range_running_sums(df: DataFrame, keys: list[str], order: str, sums: list[s
 
 
 def exact_quantiles(counts: DataFrame, keys: list[str], probs: list[float],
-                    value: str = "value", count: str = "cnt",
-                    group_rows_limit: int = GROUP_ROWS_LIMIT) -> DataFrame:
+                    value: str = "value", count: str = "cnt") -> DataFrame:
     """Linear-interpolation quantiles per ``keys`` from (keys, value, count)
     rows, one value per row: columns q0, q1, ... for ``probs``.  NaN sorts
     above every number, as in Spark's ordering of doubles."""
-    run = running_sums(counts, keys, value, [count], group_rows_limit=group_rows_limit)
+    run = running_sums(counts, keys, value, [count])
     n = counts.groupBy(*keys).agg(F.sum(count).alias("_n"))
     targets = []
     for i, p in enumerate(probs):

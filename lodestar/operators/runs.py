@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import sha256_seed
+from ..functions.text import utc_date
 
 GENERATED_ID = r"_[0-9]"   # generated asset ids carry '_' followed by digits; core ids do not
 COMPLETED = ("succeeded", "failed")
@@ -54,7 +55,7 @@ def retry_resolution(run_log: DataFrame) -> DataFrame:
 
 def success_rate(run_log: DataFrame) -> DataFrame:
     completed = F.col("status").isin(*COMPLETED)
-    return run_log.groupBy(F.to_date("created_at").alias("run_date")).agg(
+    return run_log.groupBy(utc_date(F.col("created_at")).alias("run_date")).agg(
         F.count_if(completed).alias("completed"),
         F.count_if(F.col("status") == "succeeded").alias("succeeded"),
         F.count_if(F.col("status") == "queued").alias("backlog")).select(

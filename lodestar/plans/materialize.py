@@ -42,10 +42,11 @@ def core_frames(inp: Inputs) -> dict[str, DataFrame]:
 
 
 def lineage_levels(assets: DataFrame) -> DataFrame:
-    """(asset_id, level): longest hop count from a root among core assets."""
+    """(asset_id, level): number of core assets upstream, so that an asset's level is
+    above those of all it is built from."""
     core = assets.where(~F.col("asset_id").rlike(GENERATED_ID))
     reach = ln.closure(ln.edges(core))
-    lv = reach.groupBy(F.col("node_id").alias("asset_id")).agg(F.max("distance").alias("level"))
+    lv = reach.groupBy(F.col("node_id").alias("asset_id")).agg(F.count_if(F.col("start_id") != F.col("node_id")).alias("level"))
     return (core.select("asset_id").join(lv, "asset_id", "left")
             .select("asset_id", F.coalesce("level", F.lit(0)).cast("int").alias("level")))
 

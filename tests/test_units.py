@@ -137,8 +137,25 @@ def test_replay_keeps_unhealthy_batches_out_of_later_baselines(spark):
     assert got["batch-20260113T0000"].health == 79.0
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 9])
-def test_running_sums_and_quantiles_on_both_paths(spark, limit):
+def test_utc_dates_and_batch_ids_in_another_time_zone(spark):
+    from lodestar.functions.text import batch_id_of, batch_time, utc_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = batch_time(F.lit("batch-20260308T0230"))      # no such local time in New York
+        row = spark.range(1).select(F.unix_seconds(at), utc_date(at).cast("string"), batch_id_of(at)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (1772937000, "2026-03-08", "batch-20260308T0230")
+
+
+def test_build_order_follows_the_longest_path(spark):
+    from lodestar.plans.materialize import lineage_levels
+    assets = spark.createDataFrame([("a", []), ("b", ["a"]), ("c", ["a", "b"])], "asset_id string, parents array<string>")
+    assert {r.asset_id: r.level for r in lineage_levels(assets).collect()} == {"a": 0, "b": 1, "c": 2}
+
+
+def test_running_sums_and_quantiles(spark):
     from lodestar.operators.ranks import exact_quantiles, running_sums
     import random
     rnd = random.Random(7)
@@ -149,14 +166,14 @@ def test_running_sums_and_quantiles_on_both_paths(spark, limit):
     rows.append(("b", float("nan"), 2))   # NaN sorts above every number
     df = spark.createDataFrame(rows, "g string, value double, cnt long")
     got = {(r.g, r.value if r.value == r.value else "nan"): r.run_cnt
-           for r in running_sums(df, ["g"], "value", ["cnt"], partitions=5, group_rows_limit=limit).collect()}
+           for r in running_sums(df, ["g"], "value", ["cnt"], partitions=5).collect()}
     for g in ("a", "b", "c"):
         mine = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1] != r[1], r[1]))
         acc = 0
         for _, v, c in mine:
             acc += c
             assert got[(g, v if v == v else "nan")] == acc
-    q = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, ["g"], [0.05, 0.5], group_rows_limit=limit).collect()}
+    q = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, ["g"], [0.05, 0.5]).collect()}
     import numpy as np
     for g in ("a", "c"):
         expanded = np.repeat([r[1] for r in rows if r[0] == g], [r[2] for r in rows if r[0] == g])
