@@ -10,21 +10,20 @@ Jaccard similarity varies less than that of 128 separate minima.
    pivot, never with all others, so pairs grow with the number of documents.
 3. Pairs are confirmed on the full sets, and confirmed links are contracted to
    components.
-4. Buckets are dealt anew, with other value combinations and other pivots, for
-   members whose components still differ, until a deal brings no new link.  These
-   deals mix coarse and fine buckets: in a fine one, a document at the edge of a
-   large group meets its few true neighbours.
+4. An exact search finds every link that is left between different components.
+   All sets are put in one order, rare shingles first.  Two sets of the wanted
+   similarity then share a shingle among the first of both, and what follows the
+   first shared one is long enough in both for the overlap they need.
 
-Documents of similarity 0.8 miss each other in all first buckets with a
-probability of about 5e-8."""
+Steps 2 and 3 join most of each large group at little cost, so that step 4 meets few
+pairs there; the result does not depend on them."""
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -34,6 +33,10 @@ HASHES = 64
 VALUES = 2 * HASHES
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
+BANDS = np.arange(VALUES).reshape(4, 32).T.tolist()     # positions of the values in each band
+SAMPLE = 5_000      # documents that tell common shingles from rare ones
+COMMON = 1 << 18    # common shingles known to every task
+BLOCK = 256         # rows of one shingle that meet all others in one task
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -68,56 +71,121 @@ def signer():
     return sign
 
 
-def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, set_key, signature); equal sets have equal keys."""
+def parity(found: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit; about one bit a shingle."""
+    size = max(64, 1 << (len(found) - 1).bit_length())
+    n = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((n & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles in which the sets of two ``parity`` values differ at least.
+    The longer value is folded to the size of the shorter one."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
+def common_shingles(docs: DataFrame, words: int, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand in several texts of a sample, ascending, and in how many.
+    They only decide in which order sets are searched, not what is found."""
+    def explode(batches):
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), words).view(np.int64))], ["shingle"])
+
+    every = max(1, docs.count() // SAMPLE)
+    sample = docs.select(quoted(text_col).cast("binary").alias("text")).filter(
+        F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
+    found = sample.mapInArrow(explode, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).filter(
+        "n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    known, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(known)
+    return known[order], n[order]
+
+
+def signatures(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, set_key, signature, rare, parity); equal sets
+    have equal keys.
+
+    ``rare`` holds the first shingles of the set, rare ones first: so many that a set
+    without any of them misses the similarity."""
+    known, counts = common_shingles(docs, words, text_col)
+
     def make():
         sign = signer()
 
+        def first(found):
+            n = np.zeros(len(found), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                n = np.where(known[at] == found, counts[at], 0)
+            return found[np.argsort(n, kind="stable")][:len(found) + 1 + -len(found) * percent // 100].view(np.int64)
+
         def work(texts):
             sets = [shingles(t, words) for t in texts]
             return ([None] * len(sets), [len(s) for s in sets],
                     [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                    [sign(s) if len(s) else None for s in sets])
+                    [sign(s) if len(s) else None for s in sets],
+                    [first(s) if len(s) else None for s in sets],
+                    [parity(s) if len(s) else None for s in sets])
         return work
 
     ids = docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).cast("binary").alias("text"),
                       F.xxhash64(quoted(text_col)).alias("text_hash"))
     return derive(ids, [F.col("text")],
-                  {"text": "binary", "n_shingles": "bigint", "set_key": "binary", "signature": "array<int>"},
+                  {"text": "binary", "n_shingles": "bigint", "set_key": "binary", "signature": "array<int>",
+                   "rare": "array<bigint>", "parity": "binary"},
                   make).drop("text")
 
 
-def bands(round_no: int) -> list[list[int]]:
-    """Positions of the signature values in each band: first 32 bands of four that
-    use every value once, later 48 random combinations each of 8, 12 and 16."""
-    if round_no == 0:
-        return np.arange(VALUES).reshape(4, 32).T.tolist()
-    random = np.random.default_rng(round_no)
-    return [random.choice(VALUES, size, replace=False).tolist() for size in (8, 12, 16) for _ in range(48)]
-
-
-def pivot_pairs(nodes: DataFrame, round_no: int) -> DataFrame:
-    """(a, b): each member of a bucket with the bucket's pivot, where their
-    components differ and their set sizes allow the similarity.  ``nodes`` has
-    (doc_id, component, n_shingles, least, signature)."""
-    combined = ", ".join(f"array({', '.join(map(str, band))})" for band in bands(round_no))
+def pivot_pairs(classes: DataFrame) -> DataFrame:
+    """(a, b): each member of a bucket with the bucket's pivot, where their set sizes
+    allow the similarity.  ``classes`` has (doc_id, n_shingles, least, signature)."""
+    combined = ", ".join(f"array({', '.join(map(str, band))})" for band in BANDS)
     keys = F.expr(f"transform(array({combined}), (band, k) -> "
                   "xxhash64(k, transform(band, i -> signature[i])))")
-    order = F.col("doc_id") if round_no == 0 else F.xxhash64("doc_id", F.lit(round_no))
-    rows = nodes.select("doc_id", "component", "n_shingles", "least", order.alias("rank"),
-                        F.explode(keys).alias("key"))
+    rows = classes.select("doc_id", "n_shingles", "least", F.explode(keys).alias("key"))
     pivots = rows.groupBy("key").agg(
-        F.min(F.struct("rank", "doc_id", "component", "n_shingles", "least")).alias("pivot"),
-        F.min("component").alias("first"), F.max("component").alias("last")
-    ).filter("first < last").select("key", "pivot")
+        F.min(F.struct("doc_id", "n_shingles", "least")).alias("pivot"), F.max("doc_id").alias("last")
+    ).filter("pivot.doc_id < last").select("key", "pivot")
     return rows.join(pivots, "key").filter(
-        "component != pivot.component and n_shingles >= pivot.least and pivot.n_shingles >= least"
-    ).select(F.greatest("doc_id", "pivot.doc_id").alias("a"),
-             F.least("doc_id", "pivot.doc_id").alias("b")).distinct()
+        "doc_id != pivot.doc_id and n_shingles >= pivot.least and pivot.n_shingles >= least"
+    ).select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct()
+
+
+def open_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all pairs of different components that can reach the similarity.
+    ``nodes`` has (doc_id, component, n_shingles, rare, parity).
+
+    ``rest`` counts the shingles of a set from the shared one on.  The first shared
+    one has the whole overlap behind it, in both sets.  A shingle of many rows is
+    split into blocks that meet all its rows in separate tasks."""
+    key = Window.partitionBy("key")
+    rows = nodes.select("doc_id", "component", "n_shingles", F.posexplode("rare").alias("at", "key")).select(
+        "key", "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.col("at")).alias("rest"))
+    shared = stored(rows.withColumns({
+        "first": F.min("component").over(key), "last": F.max("component").over(key),
+        "blocks": F.ceil(F.count("*").over(key) / BLOCK)}).filter("first < last").drop("last"), "shared")
+    upper = shared.filter("component > first").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    lower = shared.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    pairs = upper.alias("x").join(lower.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block"))
+                                 & F.expr("x.component > y.component and least(x.rest, y.rest) * "
+                                          f"{100 + percent} >= {percent} * (x.n_shingles + y.n_shingles)")
+                                 ).select(F.greatest("x.doc_id", "y.doc_id").alias("a"),
+                                          F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
+    def make():
+        return lambda a, b, n: ([(100 + percent) * least_difference(*each) <= (100 - percent) * both
+                                 for *each, both in zip(a, b, n)],)
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+    bits = nodes.select("doc_id", "n_shingles", "parity")
+    held = pairs.join(bits.toDF("a", "n_a", "parity_a"), "a").join(bits.toDF("b", "n_b", "parity_b"), "b")
+    return derive(held, [F.col("parity_a"), F.col("parity_b"), F.col("n_a") + F.col("n_b")],
+                  {"possible": "boolean"}, make).filter("possible").select("a", "b").distinct()
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity.  ``docs`` has (doc_id, text)."""
     def make():
         def work(left, right):
             alike, last, kept = [], None, None
@@ -130,6 +198,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             return (alike,)
         return work
 
+    near = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = stored(docs.join(near, "doc_id", "left_semi"), "texts")
     held = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return derive(held, [F.col("text_a"), F.col("text_b")], {"alike": "boolean"}, make, rows=64
                   ).filter("alike").select("a", "b")
@@ -144,31 +214,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     ``kept`` marks the document that has this id.  A null, empty or blank text has
     no shingles and is linked with nothing.  Rows without an id have no component
     and stay.  Repeated rows get equal results.  Other columns are ignored."""
-    signed = stored(signatures(docs, words, id_col, text_col), "signatures")
+    signed = stored(signatures(docs, words, percent, id_col, text_col), "signatures")
     classes = stored(
         signed.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-            F.first("signature").alias("signature"))
+            F.first("signature").alias("signature"), F.first("rare").alias("rare"),
+            F.first("parity").alias("parity"))
         .withColumn("least", F.ceil(F.col("n_shingles") * percent / 100)), "classes")
 
-    pairs = stored(pivot_pairs(classes.withColumn("component", F.col("doc_id")), 0), "pairs")
-    near = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).cast("binary").alias("text"))
-                   .join(near, "doc_id", "left_semi"), "texts")
-    crowd = stored(classes.join(near, "doc_id", "left_semi"), "crowd")
-
-    labels = connected_components(stored(confirmed(pairs, texts, words, percent), "confirmed"))
-    for round_no in count(1):
-        nodes = crowd.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        found = stored(confirmed(pivot_pairs(nodes, round_no), texts, words, percent), "confirmed")
-        if found.isEmpty():
-            break
+    texts = docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).cast("binary").alias("text"))
+    links = stored(confirmed(stored(pivot_pairs(classes), "pairs"), texts, words, percent), "confirmed")
+    labels = connected_components(links)
+    nodes = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    found = stored(confirmed(stored(open_pairs(nodes, percent), "pairs"), texts, words, percent), "confirmed")
+    if not found.isEmpty():
         labels = connected_components(labels.union(found))
 
     members = classes.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return signed.join(members, "set_key", "left").select(
+    return signed.drop("signature", "rare", "parity").join(members, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash"
     ).select("doc_id", "n_shingles", "component_id",

@@ -42,6 +42,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_pairs_are_found_in_a_crowd(spark):
+    """1,500 texts share 88 of 100 words, just too few for a link; the last two share
+    one more."""
+    common = [f"c{k}" for k in range(88)]
+    crowd = [" ".join([*common, *(f"u{i}x{k}" for k in range(11)), f"u{min(i, 1498)}"]) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(crowd)), "doc_id long, text string")
+    found = by_id(near_duplicates(docs, words=1))
+    assert {i: r.component_id for i, r in found.items()} == {i: min(i, 1498) for i in range(1500)}
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text"))
     rows = sharded(docs.union(documents(spark).select("doc_id", "text").filter("length(text) < 5000 or text is null")), shards=7).toPandas()
