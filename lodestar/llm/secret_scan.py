@@ -97,10 +97,14 @@ def secret_spans(text: str | None, least_cost: float) -> list[tuple[int, int, in
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
         fixed = [(start, end) for start, _, end in found]
-        for m in CONTEXT.finditer(text):
+        at = last = 0
+        while m := CONTEXT.search(text, at):
             start, end = m.span(1)
-            if all(end <= a or b <= start for a, b in fixed) and guess_cost(m[1]) >= least_cost:
+            # A fixed format may cover only the beginning of a value, and another credential may follow it.
+            at = min([end, *(b for a, b in fixed if a < end and start < b)])
+            if end > last and not any(a <= start and end <= b for a, b in fixed) and guess_cost(m[1]) >= least_cost:
                 found.append((start, 3, end))
+                last = end
     return sorted(found)
 
 

@@ -9,7 +9,7 @@ from lodestar.llm.benchmark_overlap import cut_words, decontaminated, overlaps
 from lodestar.llm.license_scan import PHRASES, Notice, find_licenses
 from lodestar.llm.outlier_rules import quality_rules, text_statistics
 from lodestar.llm.rows import word_list
-from lodestar.llm.secret_scan import find_secrets, guess_cost, without_secrets
+from lodestar.llm.secret_scan import find_secrets, guess_cost, masked, secret_spans, without_secrets
 
 from .rows_for_tests import by_id, documents, passage, texts
 
@@ -70,6 +70,16 @@ def test_context_values_are_judged_by_cost(spark):
     assert clean[1].text == "the pwd is [secret]" and clean[2].text == "my pwd is password2024" and clean[3].text is None
 
 
+def test_values_beyond_a_fixed_format_are_judged():
+    """The credentials are made up for the test."""
+    for text, clean in [("password: Tr0ub4d$or&3xyzQ end", "[secret] end"),
+                        ("/a?token=abcdef12&pwd=Zx9!kQ2#vL end", "/a?[secret] end"),
+                        ("token=abcdef12,pwd=Zx9!kQ2#vL end", "[secret],pwd=[secret] end"),
+                        ("token=abcdef12 end", "[secret] end")]:
+        assert masked(text, secret_spans(text, 12.0), "[secret]") == clean
+    assert secret_spans("token=abcdef12 end", 12.0) == [(0, 0, 14)]
+
+
 @pytest.fixture(scope="module")
 def items():
     return [(1, " ".join(passage(20, 25))), (2, " ".join(passage(21, 12))), (3, "only four words here"),
