@@ -14,7 +14,6 @@ from .rows import quoted, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
-UNWANTED = "unwanted"
 
 
 def with_parts(pages: DataFrame, url_col: str = "url") -> DataFrame:
@@ -54,27 +53,29 @@ def tokens() -> F.Column:
     return F.array_sort(F.array_distinct(F.filter(named, lambda x: ~F.endswith(x, F.lit(":")))))
 
 
-def mined_rules(labelled: DataFrame, support: float, confidence: float, least: int = 10) -> DataFrame:
+def mined_rules(labelled: DataFrame, confidence: float, least: int = 10) -> DataFrame:
     """(token, combination, confidence): combinations of ``tokens`` that stand in at
-    least ``least`` labelled URLs and the share ``support`` of them, and of whose URLs
-    at least the share ``confidence`` is ``unwanted``, each under its rarest token."""
-    baskets = stored(labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
-                                     .otherwise(F.col("tokens")).alias("items")), "baskets")
-    n = baskets.count()
+    least ``least`` unwanted URLs, however many URLs there are, and of whose labelled
+    URLs at least the share ``confidence`` is unwanted, each under its rarest token."""
+    kinds = stored(labelled.groupBy("tokens", "unwanted").agg(F.count("*").alias("n")), "kinds")
+    unwanted = stored(labelled.filter("unwanted").select(F.col("tokens").alias("items")), "unwanted")
+    n = unwanted.count()
     if n < least:
-        return baskets.sparkSession.createDataFrame([], "token string, combination array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=max(support, least / n), minConfidence=confidence).fit(baskets)
-    rules = stored(model.associationRules.filter(F.col("consequent")[0] == UNWANTED).select(
-        F.col("antecedent").alias("combination"), "confidence"), "rules")
-    counts = baskets.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    filed = rules.withColumn("token", F.explode("combination")).join(counts, "token")
-    return stored(filed.groupBy("combination", "confidence").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
-                  .select("token", "combination", "confidence"), "index")
+        return kinds.sparkSession.createDataFrame([], "token string, combination array<string>, confidence double")
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(unwanted)
+    frequent = stored(model.freqItemsets.select(F.col("items").alias("combination"), "freq"), "frequent")
+    each = kinds.withColumn("token", F.explode("tokens"))
+    counts = each.groupBy("token").agg(F.sum("n").alias("n"))
+    filed = stored(frequent.withColumn("token", F.explode("combination")).join(counts, "token").groupBy(
+        "combination", "freq").agg(F.min_by("token", F.struct("n", "token")).alias("token")), "filed")
+    return stored(each.join(filed, "token").filter(F.size(F.array_except("combination", "tokens")) == 0).groupBy(
+        "token", "combination", "freq").agg(F.sum("n").alias("n")).select(
+        "token", "combination", (F.col("freq") / F.col("n")).alias("confidence")).filter(
+        F.col("confidence") >= confidence), "index")
 
 
 def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], url_col: str = "url",
-                page_id: str = "page_id", label_id: str = "doc_id", support: float = 0.002,
-                confidence: float = 0.6) -> DataFrame:
+                page_id: str = "page_id", label_id: str = "doc_id", confidence: float = 0.6) -> DataFrame:
     """(page_id, host, path, rule, verdict, confidence) for every row of ``pages``.
 
     The verdict is that of the longest written rule; without one, ``block`` where a
@@ -86,7 +87,7 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], url_
     urls = stored(with_written_rule(parts, rules).withColumn("tokens", tokens()).drop("url"), "urls")
     bad = labels.groupBy(quoted(label_id).alias("page_id")).agg(
         F.max(F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))).alias("unwanted"))
-    index = mined_rules(urls.join(bad, "page_id").filter(F.size("tokens") > 0), support, confidence)
+    index = mined_rules(urls.join(bad, "page_id").filter(F.size("tokens") > 0), confidence)
 
     kinds = urls.filter("rule is null").select("tokens").distinct()      # many URLs share one
     found = kinds.withColumn("token", F.explode("tokens")).join(index, "token").filter(

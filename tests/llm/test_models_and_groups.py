@@ -86,6 +86,13 @@ def test_url_rules(spark):
     assert judged_urls(pages.limit(0), labels, {}).count() == 0
 
 
+def test_url_rules_need_no_more_pages_in_a_large_table(spark):
+    pages = spark.range(12000).selectExpr("id page_id", "if(id < 15, 'http://spam.host/', 'http://fine.host/') || id url")
+    labels = spark.range(12000).selectExpr("id doc_id", "int(id >= 15) quality", "0 toxic")
+    blocked = judged_urls(pages, labels, {}).filter("verdict = 'block'")
+    assert sorted(r.page_id for r in blocked.collect()) == list(range(15))
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return PieceTable.load(model_path(None))
