@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
 from .benchmark_overlap import overlaps
+from .centroids import clustered
 from .license_scan import find_licenses
 from .near_dup import near_duplicates
 from .outlier_rules import quality_rules
@@ -19,6 +21,7 @@ from .secret_scan import find_secrets, of_kind
 from .sharding import sharded
 from .toxicity import TOXIC, fit_severity, with_severity
 from .url_rules import judged_urls
+from .warc import read_archives, write_archives
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -103,3 +106,16 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded(table(spark, data_dir, "documents"), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archives written for all pages."""
+    path = fresh_path(spark, "archives")
+    read = read_archives(write_archives(table(spark, data_dir, "pages"), path), path)
+    return read.select(F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every usable embedding after three rounds from 16 centroids."""
+    return clustered(table(spark, data_dir, "embeddings"))
