@@ -25,15 +25,16 @@ def clean_orders(order_feed: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders: DataFrame, payments: DataFrame, countries: DataFrame,
-                failed_payment_batches: DataFrame) -> DataFrame:
+                failed_payment_batches: DataFrame | None = None) -> DataFrame:
     """Clean orders left-joined to the batch's payments on order_id and to the
     country names on the exact country code, with the capture-minus-order
     reconciliation delta.  Batches whose payments failed produce no rows."""
     pay = payments.select("batch_id", "order_id", "payment_id",
                           F.col("amount").alias("captured_amount"), "country_code",
                           "payment_method", "captured_at")
-    ok_orders = orders.join(failed_payment_batches.select("batch_id"), "batch_id", "left_anti")
-    joined = (ok_orders.join(pay, ["batch_id", "order_id"], "left")
+    if failed_payment_batches is not None:
+        orders = orders.join(failed_payment_batches.select("batch_id"), "batch_id", "left_anti")
+    joined = (orders.join(pay, ["batch_id", "order_id"], "left")
               .join(countries.select("country_code", "country_name"), "country_code", "left"))
     return joined.select(*ORDER_FIELDS, "payment_id", "captured_amount", "country_code",
                          "payment_method", "captured_at", "country_name",

@@ -50,3 +50,4 @@ JOBS.update({name: getattr(streaming_jobs, name) for name in [
     "streaming_incident_fold",
 ]})
 JOBS["run_batch_materialization"] = materialize.run_batch_materialization
+JOBS["warehouse_backfill"] = materialize.warehouse_backfill

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import WHOLE_NUMBER, parse_order_time, parse_whole
+from ..functions.text import is_whole, parse_order_time, parse_whole
 from .tables import PAYMENT_FIELDS
 
 
@@ -39,7 +39,11 @@ def payment_batch_failures(items: DataFrame) -> DataFrame:
 
 def clean_payments(pages: DataFrame) -> DataFrame:
     """Typed payments per batch; batches that fail the contract yield no rows."""
-    items = payment_items(pages)
+    return complete_payments(payment_items(pages))
+
+
+def complete_payments(items: DataFrame) -> DataFrame:
+    """The payment items of batches that satisfy the contract."""
     failed = payment_batch_failures(items).select("batch_id")
     return (items.join(failed, "batch_id", "left_anti")
             .select("batch_id", *PAYMENT_FIELDS))
@@ -111,8 +115,11 @@ STOCK_KEY = ["file_name", "line_no"]
 def stock_lines(snapshots: DataFrame) -> DataFrame:
     """Distinct stock lines (a re-landed file repeats identical rows) without the
     stray header lines found inside files."""
-    return (snapshots.dropDuplicates(STOCK_KEY)
-            .where(F.col("product_id").isNull() | (F.col("product_id") != "product_id")))
+    return without_headers(snapshots.dropDuplicates(STOCK_KEY))
+
+
+def without_headers(snapshots: DataFrame) -> DataFrame:
+    return snapshots.where(F.col("product_id").isNull() | (F.col("product_id") != "product_id"))
 
 
 def ingest_stock_csv(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,8 +144,8 @@ def stock_batch_failures(snapshots: DataFrame) -> DataFrame:
     """Stock batches holding a non-null product_id or quantity that is not a
     whole number after trimming; strict casting fails such a batch."""
     lines = stock_lines(snapshots)
-    bad = ((F.col("product_id").isNotNull() & ~F.trim("product_id").rlike(WHOLE_NUMBER))
-           | (F.col("quantity").isNotNull() & ~F.trim("quantity").rlike(WHOLE_NUMBER)))
+    bad = ((F.col("product_id").isNotNull() & ~is_whole(F.col("product_id")))
+           | (F.col("quantity").isNotNull() & ~is_whole(F.col("quantity"))))
     return (lines.groupBy("batch_id").agg(F.count_if(bad).alias("bad_lines"))
             .where(F.col("bad_lines") > 0)
             .select("batch_id", "bad_lines",
