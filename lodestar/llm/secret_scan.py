@@ -21,11 +21,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-# Words that introduce a credential, and a value after them.
+# Words that introduce a credential, with the sign or quotation mark that a value follows.
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private|auth)[_\x20-]?key|credentials?|bearer)"""
-    r"""["'\])]{0,2}\s{0,4}(?:=>|:=|[:=]|\bis\b)?\s{0,4}["'`]?([^\s"'`<>,;]{8,})""", re.IGNORECASE | re.ASCII)
+    r"""(?:(?:\bpass|pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|auth)[_\x20-]?key|credentials?)"""
+    r"""["'\])]{0,2}\s{0,4}(?:(?:=>|:=|[:=]|\bis\b)\s{0,4}["'`]?|["'`])|\bbearer\s{1,4})(?=[^\s"'`<>,;]{8})""",
+    re.IGNORECASE | re.ASCII)
+VALUE = re.compile(r"""[^\s"'`<>,;]+""")
+# Ordinary words and numbers, single or joined by signs: no credentials.
+PART_OF_PROSE = r"(?:[^\W\d_A-Z]+|[A-Z][^\W\d_A-Z]*|[A-Z]+|\d+)"
+PROSE = re.compile(rf"{PART_OF_PROSE}(?:[\W_]{{1,3}}{PART_OF_PROSE})*[\W_]*")
 
 # Common words of passwords, most frequent first: the place is the number of guesses.
 WORDS = ("password pass love admin welcome monkey dragon master hello login princess qwerty sunshine "
@@ -96,18 +101,29 @@ def secret_spans(text: str | None, least_cost: float) -> list[tuple[int, int, in
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
-        fixed = [(start, end) for start, _, end in found]
-        at = last = 0
-        while m := CONTEXT.search(text, at):
-            start, end = m.span(1)
-            # A fixed format may cover only the beginning of a value, and another credential may follow it.
-            at = min([end, *(b for a, b in fixed if a < end and start < b)])
-            if end > last and not any(a <= start and end <= b for a, b in fixed) and guess_cost(m[1]) >= least_cost:
-                found.append((start, 3, end))
-                last = end
+        found += guessed_spans(text, sorted((start, end) for start, _, end in found), least_cost)
     return sorted(found)
 
 
+def guessed_spans(text: str, fixed: list[tuple[int, int]], least_cost: float) -> list[tuple[int, int, int]]:
+    """Values in credential context that are hard to guess.  ``fixed`` has the sorted
+    finds of fixed formats, which may cover a value or only its beginning.
+
+    A value reaches to the end of its unbroken run of characters, so that each run is
+    judged once, with all credentials in it."""
+    found, near = [], 0
+    at = covered = 0        # where the search goes on; end of the fixed finds before it
+    while m := CONTEXT.search(text, at):
+        start = m.end()
+        at = end = VALUE.match(text, start).end()
+        while near < len(fixed) and fixed[near][0] <= start:
+            covered = max(covered, fixed[near][1])
+            near += 1
+        if covered < end and not PROSE.fullmatch(text, start, end) and guess_cost(text[start:end]) >= least_cost:
+            found.append((start, 3, end))
+    return found
+
+
 KINDS = ("assign", "access", "hex", "guess")
 
 
@@ -115,8 +131,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", least_cost: float = 12
     """``docs`` with ``secrets``: kind:start:end of each find, in code points, by start.
 
     Kinds: assign (a key name, a sign, a value of 6 or more characters), access
-    (access key ids), hex (24 or more digits), guess (other values in credential
-    context whose guess cost reaches 10 ** ``least_cost``).  Null and empty texts
+    (access key ids), hex (24 or more digits), guess (other values after a credential
+    word and a sign or quotation mark that are not prose and whose guess cost reaches
+    10 ** ``least_cost``).  Null and empty texts
     have none."""
     def make():
         def work(texts):

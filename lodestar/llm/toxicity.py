@@ -17,7 +17,7 @@ from .samples import Sparse, labelled_sample
 
 WIDTH = 1 << 20
 TOXIC = 0.25        # expected severity from which a document counts as toxic
-STEMS = (5, 7)      # bytes of the word beginnings that are features beside the word
+STEMS = (4, 6)      # bytes of the word beginnings that are features beside the word
 
 
 def word_features(word: bytes) -> list[int]:
@@ -50,21 +50,23 @@ class SeverityModel:
 
 
 def grades(toxic: np.ndarray, x: Sparse) -> np.ndarray:
-    """0 for clean documents; toxic ones get 2 if they hold more distinct marker
-    features than the middle toxic document, else 1.  Markers stand at least five times
-    and nine times in ten in toxic documents, by share of the documents of each kind."""
-    of_toxic, of_clean = x.back(toxic / max(toxic.sum(), 1)), x.back((1 - toxic) / max((1 - toxic).sum(), 1))
-    markers = (x.back(toxic) >= 5) & (of_toxic > 9 * of_clean)
-    held = x.dot(markers.astype(float))
+    """0 for clean documents; toxic ones get 2 if they hold more distinct telling
+    features than the middle toxic document, else 1."""
+    held = x.dot(telling(x, toxic).astype(float))
     middle = np.median(held[toxic > 0]) if toxic.any() else 0
     return np.where(toxic > 0, 1 + (held > middle), 0)
 
 
-def telling(x: Sparse, toxic: np.ndarray, least: int = 4) -> np.ndarray:
-    """Whether at least half of the documents with each feature, and ``least`` of them,
-    are toxic.  Other features only repeat which ordinary words copies share."""
-    of_toxic = x.back(toxic.astype(float))
-    return (of_toxic >= least) & (2 * of_toxic >= np.bincount(x.at, minlength=x.width))
+def telling(x: Sparse, toxic: np.ndarray) -> np.ndarray:
+    """Features of which at least half the documents are toxic, and more than chance
+    explains: the log-likelihood that they gain over the common share of toxic
+    documents exceeds that of one lucky feature among all."""
+    n, of_toxic = np.bincount(x.at, minlength=x.width), x.back(toxic.astype(float))
+    usual = np.clip(toxic.mean() if x.n else 0.5, 1e-9, 1 - 1e-9)
+    share = of_toxic / np.maximum(n, 1)
+    gain = (of_toxic * np.log(np.maximum(share, 1e-9) / usual)
+            + (n - of_toxic) * np.log(np.maximum(1 - share, 1e-9) / (1 - usual)))
+    return (2 * of_toxic >= n) & (gain > np.log(max(np.count_nonzero(n), 2)))
 
 
 def fit(x: Sparse, grade: np.ndarray, penalty: float = 2e-5, steps: int = 1000) -> SeverityModel:
@@ -72,7 +74,7 @@ def fit(x: Sparse, grade: np.ndarray, penalty: float = 2e-5, steps: int = 1000)
     ordinary words at 0, so that long texts gather no noise."""
     levels = np.arange(1, 3)
     above = (grade[:, None] >= levels).astype(float)
-    features, x = x.only(telling(x, grade > 0))
+    features, x = x.only(telling(x, (grade > 0).astype(float)))
     w, look, thresholds = np.zeros(x.width), np.zeros(x.width), np.array([2.0, 3.0])
     rate, momentum = 4.0 / max(1.0, np.sqrt(np.mean(x.sizes.astype(float)))), 1.0
     for _ in range(steps if x.n else 0):

@@ -141,6 +141,16 @@ def test_models_on_held_out_labels(spark):
     assert ((rest["severity"] >= TOXIC) == (rest["toxic"] == 1)).mean() > 0.97
 
 
+def test_toxic_documents_are_caught(spark):
+    """Most toxic documents are found, and few others, once there are labels to learn from."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    rest = with_severity(docs, fit_severity(docs, labels.filter(~part))).join(labels.filter(part), "doc_id").toPandas()
+    caught = rest["severity"] >= TOXIC
+    assert caught[rest["toxic"] == 1].mean() > 0.9 and caught[rest["toxic"] == 0].mean() < 0.01
+
+
 def test_models_without_labels(spark):
     docs = documents(spark)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

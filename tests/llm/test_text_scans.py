@@ -55,6 +55,30 @@ def test_secrets_match_plain_patterns(spark):
         assert [s for s in found[i].secrets if not s.startswith("guess")] == [w[2] for w in sorted(want)], i
 
 
+def test_prose_about_credentials_stays_whole(spark):
+    """Made-up sentences with the words that introduce credentials."""
+    prose = ["They will pass legislation about token classification.", "The bearer certificates and secret negotiations",
+             "the key is understanding, the secret is well-seasoned vegetables", "a token of appreciation/gratitude",
+             "The secret is international-cooperation-2024.", "compass headings", "pass\n\nchapter-seventeen", "'token' occurrences"]
+    for text in prose:
+        assert [s for s in secret_spans(text, 12.0) if s[1] == 3] == [], text
+    kept = "Authorization: Bearer vK8#qz!Rw2pLm9"
+    assert masked(kept, secret_spans(kept, 12.0), "[secret]") == "Authorization: Bearer [secret]"
+
+
+def test_scan_time_grows_with_the_text():
+    """Made-up assignments in one unbroken run, and with breaks."""
+    from time import process_time
+    for part in ("token=aB3$xY9!", "pwd=aaaaaaaaaaaa&", "secret: aB3$xY9!kk "):
+        taken = []
+        for size in (100_000, 1_000_000):
+            text = part * (size // len(part))
+            start = process_time()
+            secret_spans(text, 12.0)
+            taken.append(process_time() - start)
+        assert taken[1] < 30 * taken[0] + 0.2, part
+
+
 def test_guess_cost_orders_values():
     assert guess_cost("") == 0
     weak = ["password", "password2024", "qwertyuiop", "aaaaaaaaaaaa", "20240131", "abcabcabcabc"]
