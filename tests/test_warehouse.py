@@ -1,6 +1,7 @@
 """The warehouse: complete accounts, restarts and reruns."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -78,7 +79,7 @@ def test_tables_hold_the_rows_of_their_jobs(spark, built, odd_dir, asset):
     path, _, log = built
     rows = getattr(monitoring, QUERY_OF[asset])(spark, odd_dir)
     stored = spark.read.schema(rows.schema).parquet(f"{path}/{asset}").select(*rows.columns)
-    assert sorted(rows_of_spark(stored)) == sorted(rows_of_spark(rows))
+    assert Counter(rows_of_spark(stored)) == Counter(rows_of_spark(rows))
     counts = {r.batch_id: r["count"] for r in stored.groupBy("batch_id").count().collect()}
     assert counts == {b: r.row_count for (b, a), r in log.items() if a == asset and r.row_count}
 
