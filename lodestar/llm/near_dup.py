@@ -27,15 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .rows import derive, quoted, stored
+from .rows import derive, quoted, scratch, stored
 
 HASHES = 64
 VALUES = 2 * HASHES
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
 BANDS = np.arange(VALUES).reshape(4, 32).T.tolist()     # positions of the values in each band
-SAMPLE = 5_000      # documents that tell common shingles from rare ones
-COMMON = 1 << 18    # common shingles known to every task
+COUNTERS = 1 << 22  # counters of shingles, each shared by many: 4 MB in every task
+SLICES = 64         # parts of the counters that are summed apart
 BLOCK = 256         # rows of one shingle that meet all others in one task
 
 
@@ -85,22 +85,35 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
 
 
-def common_shingles(docs: DataFrame, words: int, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stand in several texts of a sample, ascending, and in how many.
-    They only decide in which order sets are searched, not what is found."""
-    def explode(batches):
+def shingle_counts(docs: DataFrame, words: int, text_col: str) -> np.ndarray:
+    """How common the shingles of each counter are over all texts, on a scale of one byte
+    (8 * log2).  It only decides in which order sets are searched, not what is found.
+
+    Each task counts into one array, where a counter stops at 255, and the slices of
+    these arrays are summed as they arrive."""
+    size = COUNTERS // SLICES
+
+    def count(batches):
+        n = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), words).view(np.int64))], ["shingle"])
+                at = (shingles(text.as_py(), words) & np.uint64(COUNTERS - 1)).astype(np.int64)
+                n[at] += n[at] < 255
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(
+            [part.tobytes() for part in n.reshape(SLICES, size)], pa.binary())], names=["slice", "n"])
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for part, n in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[part] = total.get(part, 0) + np.frombuffer(n.as_py(), np.uint8).astype(np.int64)
+        if total:
+            level = [np.round(8 * np.log2(1 + n)).clip(0, 255).astype(np.uint8).tobytes() for n in total.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(level, pa.binary())], names=["slice", "n"])
 
-    every = max(1, docs.count() // SAMPLE)
-    sample = docs.select(quoted(text_col).cast("binary").alias("text")).filter(
-        F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct()
-    found = sample.mapInArrow(explode, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).filter(
-        "n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
-    known, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(known)
-    return known[order], n[order]
+    parts = docs.select(quoted(text_col).cast("binary").alias("text")).mapInArrow(count, "slice int, n binary")
+    summed = parts.repartition(SLICES, "slice").mapInArrow(add, "slice int, n binary").collect()   # COUNTERS bytes in all
+    return np.frombuffer(b"".join(r.n for r in sorted(summed)) or bytes(COUNTERS), np.uint8)
 
 
 def signatures(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
@@ -109,16 +122,13 @@ def signatures(docs: DataFrame, words: int, percent: int, id_col: str, text_col:
 
     ``rare`` holds the first shingles of the set, rare ones first: so many that a set
     without any of them misses the similarity."""
-    known, counts = common_shingles(docs, words, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words, text_col))
 
     def make():
-        sign = signer()
+        sign, counts = signer(), shared.value
 
         def first(found):
-            n = np.zeros(len(found), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                n = np.where(known[at] == found, counts[at], 0)
+            n = counts[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
             return found[np.argsort(n, kind="stable")][:len(found) + 1 + -len(found) * percent // 100].view(np.int64)
 
         def work(texts):
@@ -199,10 +209,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         return work
 
     near = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(near, "doc_id", "left_semi"), "texts")
-    held = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return derive(held, [F.col("text_a"), F.col("text_b")], {"alike": "boolean"}, make, rows=64
-                  ).filter("alike").select("a", "b")
+    with scratch(docs.join(near, "doc_id", "left_semi"), "texts") as texts:
+        held = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return stored(derive(held, [F.col("text_a"), F.col("text_b")], {"alike": "boolean"}, make, rows=64
+                             ).filter("alike").select("a", "b"), "confirmed")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -214,27 +224,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     ``kept`` marks the document that has this id.  A null, empty or blank text has
     no shingles and is linked with nothing.  Rows without an id have no component
     and stay.  Repeated rows get equal results.  Other columns are ignored."""
-    signed = stored(signatures(docs, words, percent, id_col, text_col), "signatures")
-    classes = stored(
-        signed.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
+    wide = signatures(docs, words, percent, id_col, text_col)
+    with scratch(wide, "signatures") as signed:
+        sets = stored(signed.select("doc_id", "n_shingles", "text_hash", "set_key"), "sets")
+        classes = signed.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
             F.first("signature").alias("signature"), F.first("rare").alias("rare"),
-            F.first("parity").alias("parity"))
-        .withColumn("least", F.ceil(F.col("n_shingles") * percent / 100)), "classes")
-
-    texts = docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).cast("binary").alias("text"))
-    links = stored(confirmed(stored(pivot_pairs(classes), "pairs"), texts, words, percent), "confirmed")
-    labels = connected_components(links)
-    nodes = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    found = stored(confirmed(stored(open_pairs(nodes, percent), "pairs"), texts, words, percent), "confirmed")
-    if not found.isEmpty():
-        labels = connected_components(labels.union(found))
-
-    members = classes.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return signed.drop("signature", "rare", "parity").join(members, "set_key", "left").select(
+            F.first("parity").alias("parity")).withColumn("least", F.ceil(F.col("n_shingles") * percent / 100))
+        with scratch(classes, "classes") as classes:
+            labels = class_labels(classes, docs.select(
+                quoted(id_col).alias("doc_id"), quoted(text_col).cast("binary").alias("text")), words, percent)
+            members = stored(classes.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+                "set_key", F.coalesce("component", "doc_id").alias("component_id")), "members")
+    return sets.join(members, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "text_hash"
     ).select("doc_id", "n_shingles", "component_id",
              F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+
+
+def class_labels(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of the classes that are linked with others."""
+    with scratch(pivot_pairs(classes), "pairs") as pairs:
+        links = confirmed(pairs, texts, words, percent)
+    labels = connected_components(links)
+    nodes = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    with scratch(open_pairs(nodes, percent), "pairs") as pairs:
+        found = confirmed(pairs, texts, words, percent)
+    return labels if found.isEmpty() else connected_components(labels.union(found))
