@@ -7,7 +7,7 @@ to the input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESEND_OFFSET = 1_000_000_000   # row_number offset of resent copies
@@ -73,11 +73,18 @@ def pause(df: DataFrame, batch: str) -> DataFrame:
     return df.where(F.col("batch_id") < F.lit(batch))
 
 
-def source_outage(run_log: DataFrame, run_id: int, asset: str,
+def paused_from(run_log: DataFrame, batch: str) -> DataFrame:
+    """Every run from ``batch`` on is paused and has no stages."""
+    hit = F.col("batch_id") >= F.lit(batch)
+    return run_log.withColumns({"status": F.when(hit, "paused").otherwise(F.col("status")),
+                                "stages": F.when(~hit, F.col("stages")).otherwise(F.slice("stages", 1, 0))})
+
+
+def source_outage(run_log: DataFrame, runs: int | Column, asset: str,
                   error: str = "source unavailable after retries") -> DataFrame:
-    """Mark run ``run_id`` failed at ``asset``: that stage fails with ``error``
-    and no rows, later stages are dropped, as when a source is unreachable."""
-    hit = F.col("run_id") == F.lit(run_id)
+    """Mark ``runs`` (a run id or a condition) failed at ``asset``: that stage fails with
+    ``error`` and no rows, later stages are dropped, as when a source is unreachable."""
+    hit = runs if isinstance(runs, Column) else F.col("run_id") == F.lit(runs)
     idx = F.array_position(F.transform("stages", lambda s: s["asset"]), F.lit(asset))
     kept = F.when(idx > 0, F.slice("stages", 1, idx)).otherwise(F.col("stages"))
     failed = F.transform(kept, lambda s: F.when(

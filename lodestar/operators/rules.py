@@ -13,7 +13,8 @@ import re
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -128,9 +129,27 @@ def active_rules(rule_log: DataFrame) -> list[Rule]:
 
 
 def java_pattern(p: str) -> str:
-    """Make '$' match only at the very end of the text, as in RE2/Python
-    without MULTILINE, instead of also before a final line break."""
-    return re.sub(r"(?<!\\)\$(?=$|\||\))", r"\\z", p)
+    """``p`` as Spark's regular expressions spell it: named groups without the 'P', and
+    '$' only at the very end of the text, not also before a final line break."""
+    named = re.sub(r"(?<!\\)\(\?P=(\w+)\)", r"\\k<\1>", re.sub(r"(?<!\\)\(\?P<", "(?<", p))
+    return re.sub(r"(?<!\\)\$(?=$|\||\))", r"\\z", named)
+
+
+def runs_here(p: str) -> bool:
+    """Whether Spark can run the pattern ``p``; others would stop the whole job."""
+    jvm = SparkSession.active()._jvm
+    try:
+        jvm.java.util.regex.Pattern.compile(java_pattern(p))
+        return True
+    except Py4JJavaError:
+        return False
+
+
+def _alike(value: Column, column_type: str, key: Column, key_type: str) -> tuple[Column, Column]:
+    """A value and a reference key in a common type: as text if one of them is text."""
+    if "string" in (column_type, key_type) and column_type != key_type:
+        return value.cast("string"), key.cast("string")
+    return value, key
 
 
 def _fails(rule: Rule, c: Column, dtype: str) -> Column:
@@ -160,14 +179,16 @@ def _fails(rule: Rule, c: Column, dtype: str) -> Column:
 def _count_rows(rule: Rule, data: DataFrame, refs: dict) -> DataFrame | None:
     """(batch_id, failed) of a uniqueness or reference rule, pre-aggregated per
     (batch, value).  None when the reference target is unavailable."""
-    per_value = data.groupBy("batch_id", F.col(rule.column).alias("_v")).agg(F.count("*").alias("_n"))
+    value = F.col(rule.column)
+    ref, rc = refs.get(rule.params.get("ref_dataset")), rule.params.get("ref_column")
+    if rule.kind == "reference":
+        if ref is None or rc not in ref.columns:
+            return None
+        value, key = _alike(value, dict(data.dtypes)[rule.column], F.col(rc), dict(ref.dtypes)[rc])
+    per_value = data.groupBy("batch_id", value.alias("_v")).agg(F.count("*").alias("_n"))
     if rule.kind == "unique":
         return per_value.groupBy("batch_id").agg((F.sum("_n") - F.count("*")).alias("failed"))
-    ref = refs.get(rule.params.get("ref_dataset"))
-    rc = rule.params.get("ref_column")
-    if ref is None or rc not in ref.columns:
-        return None
-    keys = ref.select(F.col(rc).alias("_v")).where(F.col("_v").isNotNull()).distinct() \
+    keys = ref.select(key.alias("_v")).where(F.col("_v").isNotNull()).distinct() \
               .withColumn("_known", F.lit(True))
     return (per_value.join(keys, "_v", "left").groupBy("batch_id")
             .agg(F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("failed")))
@@ -199,8 +220,8 @@ def evaluate_rules(rules: list[Rule], datasets: dict[str, DataFrame],
 
     ``datasets`` maps a dataset id to a DataFrame with a batch_id column;
     ``refs`` maps dataset ids to whole tables for reference rules.  A rule
-    whose column is absent, or whose reference is unavailable, becomes an
-    'error' result without stopping the others.  Returns (rule_id,
+    whose column is absent, whose reference is unavailable or whose pattern Spark
+    cannot run becomes an 'error' result without stopping the others.  Returns (rule_id,
     dataset_id, batch_id, kind, status, passed, observed, failed_count, rows)."""
     parts = []
     for ds in sorted({r.dataset_id for r in rules}):
@@ -236,7 +257,7 @@ def evaluate_rules(rules: list[Rule], datasets: dict[str, DataFrame],
                         present.append(F.lit(False))
                 missing = sum((F.when(pc, 0).otherwise(1) for pc in present), F.lit(0))
                 tall_cols.append(entry(r, missing))
-            elif r.column not in dtypes:
+            elif r.column not in dtypes or r.kind == "pattern" and not runs_here(r.params["pattern"]):
                 tall_cols.append(entry(r, F.lit(0), error=True))
             elif r.kind in ("unique", "reference"):
                 counted = _count_rows(r, data, refs)
@@ -278,6 +299,8 @@ def failing_values(rules: list[Rule], datasets: dict[str, DataFrame],
         data = datasets.get(r.dataset_id)
         if data is None or r.kind not in ROW_KINDS or r.column not in data.columns:
             continue
+        if r.kind == "pattern" and not runs_here(r.params["pattern"]):
+            continue
         dtypes = dict(data.dtypes)
         c = F.col(r.column)
         if r.kind == "unique":
@@ -288,8 +311,9 @@ def failing_values(rules: list[Rule], datasets: dict[str, DataFrame],
             rc = r.params.get("ref_column")
             if ref is None or rc not in ref.columns:
                 continue
-            keys = ref.select(F.col(rc).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-            vals = (data.where(c.isNotNull()).select("batch_id", c.alias("_v")).distinct()
+            value, key = _alike(c, dtypes[r.column], F.col(rc), dict(ref.dtypes)[rc])
+            keys = ref.select(key.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+            vals = (data.where(c.isNotNull()).select("batch_id", value.alias("_v")).distinct()
                     .join(keys, "_v", "left_anti"))
         else:
             vals = (data.where(c.isNotNull() & _fails(r, c, dtypes[r.column]))

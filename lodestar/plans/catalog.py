@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import jobs as streaming_jobs
-from . import estate, faults, incident_jobs, landing, materialize, monitoring, quality
+from . import audit, estate, faults, incident_jobs, landing, materialize, monitoring, pages, quality
 
 JOBS = {name: getattr(monitoring, name) for name in [
     "batch_table_profile", "batch_column_profile", "batch_value_distribution",
@@ -42,7 +42,10 @@ JOBS.update({name: getattr(landing, name) for name in [
 JOBS.update({name: getattr(incident_jobs, name) for name in [
     "incident_correlation", "incident_recovery", "incident_timeline", "investigation_report",
     "citation_check", "incident_listing", "incident_report_export", "incident_detail",
-    "operator_incident_update", "dataset_owner_assignment",
+    "operator_incident_update", "dataset_owner_assignment", "investigation_packet",
+]})
+JOBS.update({name: getattr(audit, name) for name in [
+    "order_fulfilment", "estate_change_log", "csv_type_drift", "availability_drill",
 ]})
 JOBS.update({name: getattr(streaming_jobs, name) for name in [
     "streaming_batch_profiles", "streaming_order_rule_checks", "streaming_hourly_volume",
@@ -51,3 +54,4 @@ JOBS.update({name: getattr(streaming_jobs, name) for name in [
 ]})
 JOBS["run_batch_materialization"] = materialize.run_batch_materialization
 JOBS["warehouse_backfill"] = materialize.warehouse_backfill
+JOBS["dataset_detail"] = pages.dataset_detail

@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import utc_date
 from ..operators import rules as rl, sinks
 from ..session import fresh_path, table_path
 from ..sources.tables import ORDER_COLUMNS, SCHEMAS
 from ..plans.inputs import Inputs
+from ..plans.quality import reference_tables
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,7 +81,7 @@ def streaming_order_rule_checks(spark: SparkSession, data_dir: str, path: str |
     path = path or fresh_path(spark, "stream-rules")
     inp = Inputs(spark, data_dir)
     rules = [r for r in rl.active_rules(inp.table("rule_log")) if r.dataset_id == "src_orders"]
-    refs = {"ref_customers": inp.table("customer_directory")}
+    refs = reference_tables(inp)
     cols = ["rule_id", "batch_id", "status", "passed", "observed", "failed_count"]
     feed_schema = SCHEMAS["order_feed"]
     landed_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed_schema.fields
@@ -146,15 +148,33 @@ def late_order_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streaming_redelivery_dedup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Run submissions with redeliveries of the same key dropped, with state
-    bounded by a 1-hour event-time watermark."""
+    """Run submissions without redeliveries: of the rows of a key that lie within an hour
+    of each other, exactly one is kept, in whatever order they arrive.
+
+    The rows kept so far, stored by day, serve as state.  A micro-batch reads only the
+    days within an hour of its own rows, so that old days cost nothing, and a late row is
+    judged against its own time instead of being dropped."""
     path = path or fresh_path(spark, "stream-dedup")
-    runs = _stream(spark, data_dir, "run_log").select("idempotency_key", "run_id", "status", "created_at")
-    kept = (runs.withWatermark("created_at", "1 hour")
-            .dropDuplicatesWithinWatermark(["idempotency_key"]))
-    _run(kept.writeStream.outputMode("append").format("parquet").option("path", f"{path}/runs")
-         .option("checkpointLocation", f"{path}/_checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{path}/runs")
+    columns = ["idempotency_key", "run_id", "status", "created_at"]
+    runs = _stream(spark, data_dir, "run_log").select(*columns)
+    schema = "idempotency_key string, run_id long, status string, created_at timestamp, day date, epoch long"
+    hour = F.expr("INTERVAL 1 HOUR")
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        days = [r.day for r in df.select(F.explode(F.array(utc_date(F.col("created_at") - hour), utc_date(
+            F.col("created_at") + hour))).alias("day")).distinct().collect()]
+        if not days:
+            return
+        first = sinks.latest_per_key(df.withColumn("order", -F.unix_micros("created_at")), ["idempotency_key"], ["order", "run_id"])
+        kept = sinks.read_or_empty(spark, f"{path}/runs", schema).where(F.col("day").isin(days) & (F.col("epoch") != epoch))
+        known = first.join(kept.select("idempotency_key", F.col("created_at").alias("kept_at")), "idempotency_key").where(
+            F.col("kept_at").between(F.col("created_at") - hour, F.col("created_at") + hour))
+        new = first.join(known, "idempotency_key", "left_anti").select(
+            *columns, utc_date(F.col("created_at")).alias("day"), F.lit(epoch).cast("long").alias("epoch"))
+        sinks.write_partitions(new, f"{path}/runs", ["day", "epoch"])
+    _run(runs.writeStream.foreachBatch(handle).trigger(availableNow=True)
+         .option("checkpointLocation", f"{path}/_checkpoint").start())
+    return sinks.read_or_empty(spark, f"{path}/runs", schema).select(*columns)
 
 
 def findings_cursor_tail(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -197,7 +217,11 @@ def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | N
     Per-asset state is the store of distinct materialisation times.  Each
     micro-batch adds its times, then recomputes the gaps of the assets it
     touched and replaces their alerts, so a late (out-of-order) time that
-    splits a gap corrects it and every gap is reported once."""
+    splits a gap corrects it and every gap is reported once.
+
+    The latest time seen on any asset is the clock.  An asset that it leaves behind by more
+    than the threshold is overdue at once, before its next run arrives: see
+    ``overdue_assets``."""
     from ..operators.detect import materializations
     path = path or fresh_path(spark, "stream-freshness")
     runs = _stream(spark, data_dir, "run_log")
@@ -216,6 +240,7 @@ def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | N
         marks = touched.join(gaps.select("asset").distinct(), "asset", "left_anti").select(
             "asset", ts.alias("last_materialized"), ts.alias("alert_at"), ts.alias("next_materialized"))
         sinks.write_batches(gaps.unionByName(marks).checkpoint(), f"{path}/alerts", partition="asset")
+        _raise_overdue(spark, path, times, threshold_seconds, epoch)
     _run(runs.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
     alerts = sinks.read_or_empty(spark, f"{path}/alerts",
@@ -225,6 +250,28 @@ def streaming_freshness_alerts(spark: SparkSession, data_dir: str, path: str | N
             .select("asset", "last_materialized", "alert_at", "next_materialized"))
 
 
+OVERDUE = "asset string, last_materialized timestamp, alert_at timestamp, epoch long"
+
+
+def _raise_overdue(spark: SparkSession, path: str, times: DataFrame, threshold_seconds: int, epoch: int) -> None:
+    """Store the assets that became overdue in this micro-batch, each silence once."""
+    latest = times.groupBy("asset").agg(F.max("materialized_at").alias("last_materialized")).checkpoint()
+    clock = latest.agg(F.max("last_materialized")).first()[0]
+    if clock is None:
+        return
+    known = sinks.read_or_empty(spark, f"{path}/overdue", OVERDUE).where(F.col("epoch") != epoch)
+    due = latest.withColumn("alert_at", F.col("last_materialized") + F.make_dt_interval(secs=F.lit(threshold_seconds)))
+    sinks.write_batches(due.where(F.col("alert_at") < F.lit(clock)).join(known, ["asset", "last_materialized"], "left_anti")
+                        .withColumn("epoch", F.lit(epoch).cast("long")), f"{path}/overdue", partition="epoch")
+
+
+def overdue_assets(spark: SparkSession, path: str) -> DataFrame:
+    """(asset, last_materialized, alert_at, epoch): every alert that
+    ``streaming_freshness_alerts`` raised at ``path`` while an asset was silent, with the
+    micro-batch that raised it."""
+    return sinks.read_or_empty(spark, f"{path}/overdue", OVERDUE)
+
+
 def streaming_incident_fold(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Streamed findings folded into incidents per lineage component.
 

@@ -7,6 +7,7 @@ import re
 import pandas as pd
 import pytest
 
+from lodestar.operators import rules as rl
 from lodestar.plans import quality
 
 KINDS = {"not_null", "unique", "accepted", "range", "pattern", "reference", "schema", "volume"}
@@ -227,3 +228,18 @@ def test_rule_definition_validation_matches_direct_check(spark, which):
     want = {(r.rule_id, r.version): _valid(r) for _, r in log.iterrows()}
     got = {(r.rule_id, r.version): r.valid for r in quality.rule_definition_validation(spark, d).collect()}
     assert got == want and not all(want.values())
+
+
+def test_one_bad_rule_gives_one_error_row(spark):
+    """Rules that cannot run, and keys of another type, leave the other rules alone."""
+    data = spark.createDataFrame([("b", "17"), ("b", "x"), ("b", None)], "batch_id string, code string")
+    keys = spark.createDataFrame([(17,), (18,)], "product_id long")
+    rules = [rl.Rule(1, "d", "pattern", "code", "warning", {"pattern": "(?P<x>1)7(?(x)|z)"}),
+             rl.Rule(2, "d", "pattern", "code", "warning", {"pattern": "(?P<x>x)$"}),
+             rl.Rule(3, "d", "reference", "code", "warning", {"ref_dataset": "p", "ref_column": "product_id"}),
+             rl.Rule(4, "d", "not_null", "code", "warning", {})]
+    got = rl.evaluate_rules(rules, {"d": data}, {"p": keys})
+    assert {r.rule_id: (r.status, r.failed_count) for r in got.collect()} == {
+        1: ("error", 3), 2: ("failed", 2), 3: ("failed", 2), 4: ("failed", 1)}
+    samples = rl.failure_samples(rules, got, {"d": data}, {"p": keys})
+    assert {r.rule_id: r["sample"] for r in samples.collect()} == {2: ["17"], 3: ["x"], 4: []}
