@@ -36,8 +36,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def scratch(df: DataFrame, name: str):
-    """``df`` written and read back like ``stored``, for the time of a with statement;
-    its files are removed afterwards."""
+    """``df`` written and read back like ``stored``, for the time of a with statement.
+    Its files are removed afterwards, and with them the shuffle files of the steps
+    done: Spark deletes those when the driver collects its garbage."""
     spark, path = df.sparkSession, fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     try:
@@ -45,6 +46,7 @@ def scratch(df: DataFrame, name: str):
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        spark._jvm.System.gc()
 
 
 def quoted(name: str) -> Column:
