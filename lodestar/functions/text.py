@@ -60,7 +60,9 @@ def batch_id_of(ts: Column) -> Column:
 
 def significant4(x: Column) -> Column:
     """Number with 4 significant digits in general notation with thousands
-    separators (0.7154, 1,235, 1.235e+04), like Python's '{:,.4g}'."""
+    separators (0.7154, 1,235, 1.235e+04), like Python's '{:,.4g}'.  Values within
+    1e-300 of 0, whose powers of ten a double cannot hold, count as 0."""
+    x = F.when(F.abs(x) < 1e-300, F.lit(0.0)).otherwise(x)
     ax = F.abs(x)
     # exponent of the value after rounding to 4 significant digits
     e0 = F.floor(F.log10(ax))

@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass, field
 
 import pandas as pd
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +141,7 @@ def runs_here(p: str) -> bool:
     try:
         jvm.java.util.regex.Pattern.compile(java_pattern(p))
         return True
-    except Py4JJavaError:
+    except IllegalArgumentException:
         return False
 
 

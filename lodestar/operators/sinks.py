@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.hashing import md5_prefix
 
@@ -70,15 +69,23 @@ def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: list[s
     the result.
 
     Each merge writes the table's next version beside the current one, which stays
-    untouched: a crash halfway leaves the stored rows as they were."""
-    versions = read_or_empty(spark, path, T.StructType(changes.schema.fields + [T.StructField("version", T.IntegerType())]))
-    newest = versions.agg(F.max("version")).first()[0] or 0
-    current = versions.where(F.col("version") == newest).drop("version")
-    target = f"{path}/version={newest + 1}"
-    latest_per_key(current.unionByName(changes), key, order).write.option("compression", "zstd").parquet(target)
+    untouched.  Only versions whose write ended count, so that after a crash the stored
+    rows are as they were and the next merge goes on from them."""
+    complete = max(_versions(spark, f"{path}/version=*/_SUCCESS", 1), default=None)
+    if complete is not None:
+        changes = spark.read.schema(changes.schema).parquet(f"{path}/version={complete}").unionByName(changes)
+    target = f"{path}/version={max(_versions(spark, f'{path}/version=*', 0), default=0) + 1}"
+    latest_per_key(changes, key, order).write.option("compression", "zstd").parquet(target)
     return spark.read.parquet(target)
 
 
+def _versions(spark: SparkSession, pattern: str, above: int) -> list[int]:
+    """Numbers in the folder names ``above`` levels over the files that match ``pattern``."""
+    files = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files) or []
+    return [int(str(f.getPath()).split("/")[-1 - above].removeprefix("version=")) for f in found]
+
+
 def fingerprint(order_feed: DataFrame) -> DataFrame:
     """Order-insensitive checksum per batch: row count and the sum over rows of
     the first 8 hex digits of the MD5 of the row text."""

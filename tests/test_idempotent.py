@@ -43,3 +43,19 @@ def test_an_unreadable_store_stops_the_merge(spark):
     with pytest.raises(Exception):
         sinks.merge_latest(spark, changes, path, ["id"], ["at"])
     assert spark.read.parquet(f"{path}/version=1").count() == 1
+
+
+def test_merge_goes_on_after_an_interrupted_one(spark, tmp_path):
+    """Made-up rows; the second version was cut off while it was written."""
+    from lodestar.operators import sinks
+
+    def merge(*rows):
+        changes = spark.createDataFrame(rows, "id long, value string, at long")
+        return {r.id: r.value for r in sinks.merge_latest(spark, changes, str(tmp_path), ["id"], ["at"]).collect()}
+
+    assert merge((1, "a", 1), (2, "b", 1)) == {1: "a", 2: "b"}
+    stray = tmp_path / "version=2"
+    spark.createDataFrame([(1, "lost", 9)], "id long, value string, at long").write.parquet(str(stray))
+    (stray / "_SUCCESS").unlink()
+    assert merge((2, "c", 2), (3, "d", 1)) == {1: "a", 2: "c", 3: "d"}
+    assert merge((1, "old", 0)) == {1: "a", 2: "c", 3: "d"}
