@@ -45,7 +45,8 @@ class Notice:
         size, parts = len(self.text), self.errors + 1
         cuts = [size * k // parts for k in range(parts + 1)]
         self.seeds = [(self.text[a:b], a) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?:%s){e<=%d}" % (regex.escape(self.text), self.errors))
+        # (?e) takes matches from left to right; (?b) would jump to the best and lose those before it
+        self.pattern = regex.compile(b"(?e)(?:%s){e<=%d}" % (regex.escape(self.text), self.errors))
 
     def find(self, text: bytes) -> list[tuple[int, int, int]]:
         """(start, end, edits) in the normalised text, disjoint, from left to right."""

@@ -159,3 +159,11 @@ def test_misspelt_notice_is_found():
     (start, end, edits), = notice.find(text)
     assert text[start:end].strip() == b"licenced under the apache licence version 2 0" and edits == 2
     assert notice.find(b" licensed under another kind of law ") == []
+
+
+def test_every_notice_is_found():
+    """A misspelt notice right before an exact one counts too."""
+    from lodestar.llm.license_scan import Notice
+    notice = Notice("all rights reserved", "x", 12)
+    found = notice.find(b"all rights reservd all rights reserved")
+    assert [(start, edits) for start, _, edits in found] == [(0, 1), (19, 0)]
