@@ -169,9 +169,12 @@ def baseline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def for_ds(ds):
         return res.where(F.col("dataset_id") == ds) if res is not None else None
-    orders = rp.batch_profiles("src_orders", inp.order_feed.select("batch_id", *ORDER_COLUMNS),
-                               ORDER_COLUMNS, for_ds("src_orders"))
+    orders = rp.with_distributions(
+        rp.batch_profiles("src_orders", inp.order_feed.select("batch_id", *ORDER_COLUMNS), ORDER_COLUMNS, for_ds("src_orders")),
+        inp.order_feed, ["status"], "amount")
     pay_cols = REQUIRED_PAYMENT_FIELDS
-    pays = rp.batch_profiles("src_payments", inp.clean_payments().select("batch_id", *pay_cols),
-                             pay_cols, for_ds("src_payments"))
+    clean = inp.clean_payments()
+    pays = rp.with_distributions(
+        rp.batch_profiles("src_payments", clean.select("batch_id", *pay_cols), pay_cols, for_ds("src_payments")),
+        clean, ["country_code", "payment_method"])
     return rp.replay(orders.unionByName(pays))

@@ -137,6 +137,35 @@ def test_replay_keeps_unhealthy_batches_out_of_later_baselines(spark):
     assert got["batch-20260113T0000"].health == 79.0
 
 
+def test_replay_keeps_drifted_batches_out_of_later_baselines(spark):
+    from lodestar.operators import replay
+    usual, shifted = ["card"] * 30 + ["cash"] * 10, ["card"] * 10 + ["cash"] * 30
+    rows = [(f"batch-202601{i:02d}T0000", usual[k], float(k + i % 3)) for i in range(1, 11) for k in range(40)]
+    rows += [("batch-20260111T0000", shifted[k], float(k)) for k in range(40)]              # another mix
+    rows += [("batch-20260112T0000", usual[k], 25.0 + k) for k in range(40)]                # other amounts
+    rows += [("batch-20260113T0000", usual[k], float("nan") if k else None) for k in range(40)]
+    rows += [("batch-20260114T0000", None, float(k)) for k in range(40)]
+    df = spark.createDataFrame(rows, "batch_id string, method string, amount double")
+    prof = replay.batch_profiles("d", df, ["amount"], None).withColumn("null_rates", F.lit(None).cast("map<string,double>"))
+    got = {r.batch_id[12:14]: r for r in replay.replay(replay.with_distributions(prof, df, ["method"], "amount"))
+           .withColumn("findings", F.array_remove("findings", "duplicates")).collect()}
+    assert {day: r.findings for day, r in got.items() if r.findings} == {"11": ["distribution_drift"], "12": ["numeric_drift"]}
+    assert got["11"].health == got["12"].health == 79.0 and got["13"].baseline_size == 10
+
+
+def test_drift_measures_of_the_replay():
+    import numpy as np
+    from lodestar.operators.replay import grid_distance, mix_divergence
+    assert mix_divergence({"a": 5}, {"b": 2}) == pytest.approx(1) and mix_divergence({"a": 5}, {"a": 2}) == 0
+    dice = np.random.default_rng(3)
+    samples = [np.sort(dice.normal(shift, 1, n)) for shift, n in ((0, 900), (0.4, 5000), (1.5, 300))]
+    at = np.concatenate(samples)
+    pooled = np.sort(np.concatenate(samples[1:]))
+    exact = np.max(np.abs(np.searchsorted(samples[0], at, "right") / 900 - np.searchsorted(pooled, at, "right") / 5300))
+    grids = [np.quantile(s, (np.arange(200) + 0.5) / 200) for s in samples]
+    assert grid_distance(grids[0], [(grids[1], 5000), (grids[2], 300)]) == pytest.approx(exact, abs=0.01)
+
+
 def test_utc_dates_and_batch_ids_in_another_time_zone(spark):
     from lodestar.functions.text import batch_id_of, batch_time, utc_date
     zone = spark.conf.get("spark.sql.session.timeZone")
