@@ -71,14 +71,24 @@ def merge_latest(spark: SparkSession, changes: DataFrame, path: str, key: list[s
     Each merge writes the table's next version beside the current one, which stays
     untouched.  Only versions whose write ended count, so that after a crash the stored
     rows are as they were and the next merge goes on from them."""
-    complete = max(_versions(spark, f"{path}/version=*/_SUCCESS", 1), default=None)
+    complete = latest_version(spark, path)
     if complete is not None:
         changes = spark.read.schema(changes.schema).parquet(f"{path}/version={complete}").unionByName(changes)
-    target = f"{path}/version={max(_versions(spark, f'{path}/version=*', 0), default=0) + 1}"
+    target = f"{path}/version={next_version(spark, path)}"
     latest_per_key(changes, key, order).write.option("compression", "zstd").parquet(target)
     return spark.read.parquet(target)
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version of the table at ``path`` whose write ended; None without one."""
+    return max(_versions(spark, f"{path}/version=*/_SUCCESS", 1), default=None)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """The first number after all versions at ``path``, interrupted ones included."""
+    return max(_versions(spark, f"{path}/version=*", 0), default=0) + 1
+
+
 def _versions(spark: SparkSession, pattern: str, above: int) -> list[int]:
     """Numbers in the folder names ``above`` levels over the files that match ``pattern``."""
     files = spark._jvm.org.apache.hadoop.fs.Path(pattern)
