@@ -6,9 +6,10 @@ means editing the table, so only the records of moved slots change shard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.sinks import latest_version, next_version
 from ..session import fresh_path
 from .rows import quoted, stored
 
@@ -73,27 +74,56 @@ def rebalanced(slot_map: DataFrame, loads: DataFrame, shards: int, slack: float
     return kept.select("virtual_slot", "shard").union(moved)
 
 
-def save_map(slot_map: DataFrame, path: str, version: int) -> DataFrame:
-    """Add ``slot_map`` to the map table at ``path`` as ``version``; earlier versions
+def save_map(slot_map: DataFrame, path: str) -> DataFrame:
+    """Add ``slot_map`` to the map table at ``path`` as its next version; earlier ones
     stay readable.  Returns the version as stored."""
+    version = next_version(slot_map.sparkSession, path)
     slot_map.coalesce(1).write.parquet(f"{path}/version={version}")
     return read_map(slot_map.sparkSession, path, version)
 
 
-def read_map(spark, path: str, version: int) -> DataFrame:
-    return spark.read.schema("virtual_slot int, shard int").parquet(f"{path}/version={version}")
+def read_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
+    """A version of the map at ``path``, by default the newest; None where there is none."""
+    version = version or latest_version(spark, path)
+    return version and spark.read.schema("virtual_slot int, shard int").parquet(f"{path}/version={version}")
+
+
+def completed(slot_map: DataFrame | None, loads: DataFrame, shards: int) -> DataFrame | None:
+    """``slot_map`` with the slots of ``loads`` that it lacks, packed beside the bytes that
+    its shards hold; None if it lacks none."""
+    if slot_map is None:
+        return packed(loads, shards)
+    new = loads.join(slot_map, "virtual_slot", "left_anti")
+    if new.isEmpty():
+        return None
+    held = loads.join(slot_map, "virtual_slot").groupBy("shard").agg(F.sum("bytes").cast("long").alias("bytes"))
+    return slot_map.union(packed(new, shards, held))
+
+
+def rebalance(docs: DataFrame, map_path: str, shards: int, id_col: str = "doc_id", text_col: str = "text",
+              slots: int = SLOTS) -> DataFrame:
+    """Save and return the next version of the map at ``map_path``, edited for the bytes of
+    ``docs`` and for ``shards`` shards.  Slots without rows in ``docs`` leave the map."""
+    loads = stored(slot_loads(slotted(docs, id_col, text_col, slots)), "loads")
+    return save_map(rebalanced(read_map(docs.sparkSession, map_path), loads, shards), map_path)
 
 
 def sharded(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text",
             slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot, shard, place) of every row of ``docs``.
 
-    ``place`` counts the rows of a shard from 0 without gaps.  The slot map is written
-    to ``map_path`` as version 1, by default in the shared folder.  Null ids and
-    repeated rows are records like others."""
+    ``place`` counts the rows of a shard from 0 without gaps.  Rows go where the newest map
+    at ``map_path`` puts their slots, so later batches join the shards of earlier ones.
+    Slots that it lacks are packed into ``shards`` shards and saved as its next version;
+    ``rebalance`` changes the others.  Without ``map_path`` a new map is made in the shared
+    folder.  Null ids and repeated rows are records like others."""
+    spark = docs.sparkSession
+    map_path = map_path or fresh_path(spark, "slot-map")
     rows = stored(slotted(docs, id_col, text_col, slots), "slotted")
     loads = stored(slot_loads(rows), "loads")
-    slot_map = save_map(packed(loads, shards), map_path or fresh_path(docs.sparkSession, "slot-map"), 1)
+    slot_map = read_map(spark, map_path)
+    more = completed(slot_map, loads, shards)
+    slot_map = slot_map if more is None else save_map(more, map_path)
     before = Window.partitionBy("shard").orderBy("virtual_slot")
     starts = loads.join(slot_map, "virtual_slot").select(
         "virtual_slot", "shard", (F.sum("n_rows").over(before) - F.col("n_rows")).alias("first"))

@@ -56,22 +56,37 @@ def tokens() -> F.Column:
 def mined_rules(labelled: DataFrame, confidence: float, least: int = 10) -> DataFrame:
     """(token, combination, confidence): combinations of ``tokens`` that stand in at
     least ``least`` unwanted URLs, however many URLs there are, and of whose labelled
-    URLs at least the share ``confidence`` is unwanted, each under its rarest token."""
-    kinds = stored(labelled.groupBy("tokens", "unwanted").agg(F.count("*").alias("n")), "kinds")
-    unwanted = stored(labelled.filter("unwanted").select(F.col("tokens").alias("items")), "unwanted")
+    URLs at least the share ``confidence`` is unwanted, each under its rarest token.
+
+    A token that is enough alone needs no company: it is a rule, and the others are
+    combined without it.  Of these, tokens that stand in the same unwanted URLs are
+    combined as one item, since no URL with only some of them was ever unwanted.  So the
+    number of combinations does not double with each further part of a long URL."""
+    kinds = stored(labelled.groupBy("tokens").agg(
+        F.count("*").alias("n"), F.count_if("unwanted").alias("bad")), "kinds")
+    each = kinds.withColumn("token", F.explode("tokens"))
+    # two hashes of the set of unwanted token lists that hold the token
+    holders = [F.bit_xor(F.when(F.col("bad") > 0, F.xxhash64("tokens", F.lit(i)))).alias(f"h{i}") for i in range(2)]
+    counts = stored(each.groupBy("token").agg(F.sum("n").alias("n"), F.sum("bad").alias("freq"), *holders), "counts")
+    often = counts.filter(F.col("freq") >= least).withColumn("confidence", F.col("freq") / F.col("n"))
+    alone = often.filter(F.col("confidence") >= confidence).select("token", F.array("token").alias("combination"), "confidence")
+    items = stored(often.filter(F.col("confidence") < confidence).groupBy("h0", "h1").agg(
+        F.min("token").alias("item"), F.collect_list("token").alias("members")).select("item", "members"), "items")
+    baskets = each.filter("bad > 0").join(items, F.col("token") == F.col("item")).groupBy("tokens").agg(
+        F.collect_list("item").alias("items"))
+    unwanted = stored(labelled.filter("unwanted").join(baskets, "tokens").select("items"), "unwanted")
     n = unwanted.count()
     if n < least:
-        return kinds.sparkSession.createDataFrame([], "token string, combination array<string>, confidence double")
+        return stored(alone, "index")
     model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(unwanted)
-    frequent = stored(model.freqItemsets.select(F.col("items").alias("combination"), "freq"), "frequent")
-    each = kinds.withColumn("token", F.explode("tokens"))
-    counts = each.groupBy("token").agg(F.sum("n").alias("n"))
-    filed = stored(frequent.withColumn("token", F.explode("combination")).join(counts, "token").groupBy(
+    frequent = stored(model.freqItemsets.select("items", "freq", F.explode("items").alias("item")).join(items, "item").groupBy(
+        "items", "freq").agg(F.flatten(F.collect_list("members")).alias("combination")).drop("items"), "frequent")
+    filed = stored(frequent.withColumn("token", F.explode("combination")).join(counts.select("token", "n"), "token").groupBy(
         "combination", "freq").agg(F.min_by("token", F.struct("n", "token")).alias("token")), "filed")
     return stored(each.join(filed, "token").filter(F.size(F.array_except("combination", "tokens")) == 0).groupBy(
         "token", "combination", "freq").agg(F.sum("n").alias("n")).select(
         "token", "combination", (F.col("freq") / F.col("n")).alias("confidence")).filter(
-        F.col("confidence") >= confidence), "index")
+        F.col("confidence") >= confidence).union(alone), "index")
 
 
 def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], url_col: str = "url",

@@ -11,9 +11,11 @@ from lodestar.llm import queries
 from lodestar.llm.near_dup import near_duplicates, shingles
 from lodestar.llm.piece_codec import PieceTable, code_rows, model_path, with_text, with_tokens
 from lodestar.llm.quality_model import FactorMachine
-from lodestar.llm.sharding import packed, rebalanced, sharded
+from lodestar.llm.sharding import packed, read_map, rebalance, rebalanced, sharded
 from lodestar.llm.toxicity import TOXIC, fit_severity, with_severity
 from lodestar.llm.url_rules import judged_urls
+from lodestar.operators.sinks import latest_version
+from lodestar.session import fresh_path
 from pyspark.sql import functions as F
 
 from .rows_for_tests import by_id, documents, passage, texts
@@ -73,6 +75,36 @@ def test_growing_moves_slots_to_the_new_shard_only(spark):
     assert len(spread) == 6 and spread.max() < 1.05 * spread.mean()
 
 
+def test_later_batches_join_the_shards_of_the_stored_map(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
+    path = fresh_path(spark, "stored-map")
+
+    def place(part, shards=5):
+        return {r.virtual_slot: r.shard for r in sharded(part, shards, slots=512, map_path=path).collect()}
+    first = place(docs.filter("doc_id < 300"))
+    second = place(docs.filter("doc_id >= 300"))
+    assert len(second) > len(first) and all(second.get(slot, shard) == shard for slot, shard in first.items())
+    assert place(docs.filter("doc_id < 300")) == first and latest_version(spark, path) == 2
+    edited = {r.virtual_slot: r.shard for r in rebalance(docs, path, 6, slots=512).collect()}
+    assert place(docs, 6) == edited and set(edited.values()) == set(range(6))
+    assert {r.virtual_slot: r.shard for r in read_map(spark, path, 1).collect()} == first
+
+
+def test_long_urls_and_shared_words_are_mined(spark):
+    """Twelve unwanted pages share 40 path parts, each of which fine pages have too; the
+    pair a and b is unwanted, while each of them alone is mostly fine."""
+    parts = [f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    bad = ["http://h.x/" + "/".join(parts)] * 12 + ["http://h.x/a/b"] * 15
+    fine = [f"http://h.x/{p}" for p in parts * 15] + ["http://h.x/a/c", "http://h.x/b/c"] * 20 + ["http://h.x/a/b"] * 5
+    urls = bad + fine + ["http://h.x/b/z/a", "http://h.x/b/z", "http://h.x/new/" + "/".join(reversed(parts))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i >= len(bad)), 0) for i in range(len(bad) + len(fine))], "doc_id long, quality int, toxic int")
+    found = judged_urls(pages, labels, {}).filter("verdict = 'block'").collect()
+    n = len(urls)
+    assert {r.page_id for r in found} == {*range(27), *range(n - 8, n - 3), n - 3, n - 1}
+    assert {round(r.confidence, 6) for r in found} == {1.0, 0.75}
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/fr/#y", "http://example.net", None, "no scheme/net/",
             "http://badexample.com/de/", "ftp://m.example.com/de/1"] + [f"http://spam.host/offer/{i}" for i in range(40)]
