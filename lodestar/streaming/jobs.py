@@ -103,6 +103,9 @@ def streaming_order_rule_checks(spark: SparkSession, data_dir: str, path: str |
                                "failed_count bigint, batch_id string").select(*cols)
 
 
+WINDOWS = "window_start timestamp, window_end timestamp, row_count long, epoch long"
+
+
 def streaming_hourly_volume(spark: SparkSession, data_dir: str, path: str | None = None,
                             delay_hours: int = 6) -> DataFrame:
     """Hourly event-time counts of streamed orders with a watermark of the
@@ -114,17 +117,19 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str, path: str | None
     window.  Per-window counts, late counts and the greatest time seen are
     stored per micro-batch (a replay replaces its own partition), so every
     window with accepted rows is in the result once the stream ends, including
-    the last ones."""
+    the last ones.  A window is appended to ``closed_windows`` by the micro-batch whose
+    times move the watermark past its end, as nothing can be added to it from then on."""
     path = path or fresh_path(spark, "stream-volume")
     rows = _stream(spark, data_dir, "order_feed").select("extracted_at")
+    delay = F.expr(f"INTERVAL {delay_hours} HOURS")
+
     def handle(df: DataFrame, epoch: int) -> None:
         prior = sinks.read_or_empty(spark, f"{path}/seen", "max_ts timestamp, epoch long")
         wm = prior.where(F.col("epoch") < epoch).agg(F.max("max_ts")).first()[0]
         w = df.withColumn("window_start", F.window("extracted_at", "1 hour").start)
         w = w.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
         if wm is not None:
-            cutoff = F.lit(wm) - F.expr(f"INTERVAL {delay_hours} HOURS")
-            late_flag = F.col("window_end") <= cutoff
+            late_flag = F.col("window_end") <= F.lit(wm) - delay
         else:
             late_flag = F.lit(False)
         w = w.withColumn("_late", late_flag)
@@ -135,13 +140,28 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str, path: str | None
         sinks.write_batches(late, f"{path}/late", partition="epoch")
         seen = df.agg(F.max("extracted_at").alias("max_ts")).withColumn("epoch", F.lit(epoch))
         sinks.write_batches(seen, f"{path}/seen", partition="epoch")
+        latest = spark.read.parquet(f"{path}/seen").where(F.col("epoch") <= epoch).agg(F.max("max_ts")).first()[0]
+        if latest is None or latest == wm:
+            return
+        closing = sinks.read_or_empty(spark, f"{path}/windows", WINDOWS).where(
+            (F.col("epoch") <= epoch) & (F.col("window_end") <= F.lit(latest) - delay))
+        if wm is not None:
+            closing = closing.where(F.col("window_end") > F.lit(wm) - delay)
+        sinks.write_batches(closing.groupBy("window_start", "window_end").agg(F.sum("row_count").alias("row_count"))
+                            .withColumn("epoch", F.lit(epoch).cast("long")), f"{path}/closed", partition="epoch")
     _run(rows.writeStream.foreachBatch(handle).trigger(availableNow=True)
          .option("checkpointLocation", f"{path}/_checkpoint").start())
-    stored = sinks.read_or_empty(spark, f"{path}/windows",
-                                 "window_start timestamp, window_end timestamp, row_count long, epoch long")
+    stored = sinks.read_or_empty(spark, f"{path}/windows", WINDOWS)
     return stored.groupBy("window_start", "window_end").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
+def closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    """(window_start, window_end, row_count, epoch): the windows that
+    ``streaming_hourly_volume`` closed at ``path``, each once and with its final count, and
+    the micro-batch that closed it."""
+    return sinks.read_or_empty(spark, f"{path}/closed", WINDOWS)
+
+
 def late_order_rows(spark: SparkSession, path: str) -> DataFrame:
     """The late-row side output of ``streaming_hourly_volume`` written at ``path``."""
     return spark.read.parquet(f"{path}/late").agg(F.sum("late_rows").alias("late_rows"))
