@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .rows import quoted, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPREAD = 32
 PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -108,7 +109,10 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], url_
     found = kinds.withColumn("token", F.explode("tokens")).join(index, "token").filter(
         F.size(F.array_except("combination", "tokens")) == 0).groupBy("tokens").agg(
         F.max("confidence").alias("confidence"))
-    return urls.join(found, "tokens", "left").select(
+    # a site may give most URLs the same tokens: its rows are dealt over SPREAD tasks
+    found = found.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = urls.withColumn("deal", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int"))
+    return dealt.join(found, ["tokens", "deal"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("rule_verdict", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("confidence")).alias("confidence"))
