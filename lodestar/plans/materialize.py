@@ -116,6 +116,17 @@ def payment_findings(payments: DataFrame, facts: DataFrame) -> list[tuple[str, s
             ("cur_orders", "business_metric", detect.metric_anomalies(tx.business_metrics_one_pass(facts)))]
 
 
+def logged_runs(log: DataFrame) -> DataFrame:
+    """(run_id, status, created_at, stages) of the run of every batch in a build log.
+    Reference assets have no batches: they are part of each run."""
+    built = log.where("status = 'succeeded'").select("batch_id", F.struct(F.col("asset_id").alias("asset"), "status").alias("stage"))
+    shared = F.col("batch_id") == wh.CURRENT
+    own = built.where(~shared)
+    stages = own.union(own.select("batch_id").distinct().crossJoin(built.where(shared).select("stage")))
+    return stages.groupBy("batch_id").agg(F.collect_list("stage").alias("stages")).select(
+        F.xxhash64("batch_id").alias("run_id"), F.lit("succeeded").alias("status"), batch_time(F.col("batch_id")).alias("created_at"), "stages")
+
+
 def run_batch_materialization(spark: SparkSession, data_dir: str, batch: str | None = None,
                               path: str | None = None) -> DataFrame:
     """Run one batch (default: the latest order batch) and return a row per core asset, in
@@ -160,18 +171,14 @@ def run_batch_materialization(spark: SparkSession, data_dir: str, batch: str | N
     health = hl.health_from_results(results, anomalies, ["dataset_id"]).select(
         F.col("dataset_id").alias("asset_id"), "health", F.col("status").alias("health_status"))
 
-    run_id = F.xxhash64("batch_id")
     found = anomalies.union(results.where("not passed").select("dataset_id", F.lit("quality_failure"), "severity"))
     found = found.groupBy("dataset_id", "kind").agg(F.min("severity").alias("severity")).withColumn(   # critical before warning
         "batch_id", F.lit(batch)).select(F.xxhash64("batch_id", "dataset_id", "kind").alias("finding_id"), "*",
-                                         run_id.alias("run_id"), batch_time(F.col("batch_id")).alias("created_at"))
+                                         F.xxhash64("batch_id").alias("run_id"), batch_time(F.col("batch_id")).alias("created_at"))
     sinks.append_new(spark, found, f"{path}/findings", ["finding_id"])
     findings = spark.read.schema(found.schema).parquet(f"{path}/findings")
-    runs = log.where("status = 'succeeded'").groupBy("batch_id").agg(
-        F.collect_list(F.struct(F.col("asset_id").alias("asset"), "status")).alias("stages")).select(
-        run_id.alias("run_id"), F.lit("succeeded").alias("status"), batch_time(F.col("batch_id")).alias("created_at"), "stages")
     _, components, reach = inp.lineage()
-    events = inc.correlate(findings, components, reach, runs).where(F.col("finding_id").isNotNull())
+    events = inc.correlate(findings, components, reach, logged_runs(log)).where(F.col("finding_id").isNotNull())
     flagged = events.join(findings.where(F.col("batch_id") == batch).select("finding_id"), "finding_id", "left_semi").groupBy(
         F.col("dataset_id").alias("asset_id")).agg(F.count("*").alias("findings"), F.min("incident_id").alias("incident_id"))
 

@@ -38,3 +38,12 @@ def test_replay_profiles_match_the_batch_profile(spark, sf0001):
     assert {r.dataset_id for r in out} == {"src_orders", "src_payments"}
     assert all(r.joins_baseline == (r.health >= 90) for r in out)
     assert all(r.baseline_size <= 12 for r in out)
+
+
+def test_reference_assets_are_part_of_every_logged_run(spark):
+    log = spark.createDataFrame([
+        ("batch-20260105T0000", "src_orders", "succeeded"), ("batch-20260105T0100", "src_orders", "succeeded"),
+        ("batch-20260105T0100", "stg_orders", "failed"), ("current", "ref_customers", "succeeded")],
+        "batch_id string, asset_id string, status string")
+    got = {r.created_at.hour: sorted(s.asset for s in r.stages) for r in materialize.logged_runs(log).collect()}
+    assert got == {0: ["ref_customers", "src_orders"], 1: ["ref_customers", "src_orders"]}
