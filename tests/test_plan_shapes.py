@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from lodestar.operators import lineage as ln
 from lodestar.plans import catalog
 
 
@@ -40,3 +41,10 @@ def test_no_single_partition_exchange(spark, sf0001, name):
     # baseline ordinals of one dataset's batch ids are the only single-group
     # windows by design (one row per batch); raw-row jobs must have none
     assert "SinglePartition" not in plan_of(catalog.JOBS[name](spark, sf0001))
+
+
+def test_reachable_pairs_are_one_stored_table(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "source_id string, target_id string")
+    reach = ln.closure(edges)
+    assert "Union" not in plan_of(reach)
+    assert sorted(map(tuple, reach.collect())) == [("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "c", 1), ("b", "d", 2), ("c", "d", 1)]
