@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from lodestar.operators import lineage as ln
-from lodestar.plans import catalog
+from lodestar.operators import lineage as ln, sinks
+from lodestar.plans import catalog, incident_jobs
+from lodestar.plans.inputs import Inputs
 
 
 def plan_of(df):
@@ -48,3 +49,13 @@ def test_reachable_pairs_are_one_stored_table(spark):
     reach = ln.closure(edges)
     assert "Union" not in plan_of(reach)
     assert sorted(map(tuple, reach.collect())) == [("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "c", 1), ("b", "d", 2), ("c", "d", 1)]
+
+
+def test_runs_on_one_dataset_are_dealt_over_tasks(spark):
+    """Twenty runs observe the source of all other datasets."""
+    reach = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "start_id string, node_id string")
+    found = spark.createDataFrame([(r, "a") for r in range(20)] + [(3, "c"), (20, "c")], "run_id long, dataset_id string")
+    impact = ln.impact(found, reach)
+    assert re.search(r"Join \[dataset_id#\d+, share#", plan_of(impact))
+    got = {r.run_id: (r.observed, r.potential) for r in impact.collect()}
+    assert got == {r: (["a"], ["b", "c"]) for r in range(20)} | {3: (["a", "c"], ["b"]), 20: (["c"], [])}
