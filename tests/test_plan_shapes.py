@@ -59,3 +59,10 @@ def test_runs_on_one_dataset_are_dealt_over_tasks(spark):
     assert re.search(r"Join \[dataset_id#\d+, share#", plan_of(impact))
     got = {r.run_id: (r.observed, r.potential) for r in impact.collect()}
     assert got == {r: (["a"], ["b", "c"]) for r in range(20)} | {3: (["a", "c"], ["b"]), 20: (["c"], [])}
+
+
+def test_stored_keys_are_not_broadcast(spark, tmp_path):
+    sinks.append_new(spark, spark.range(100), f"{tmp_path}/store", ["id"])
+    added = sinks.append_new(spark, spark.range(50, 150), f"{tmp_path}/store", ["id"])
+    assert "Broadcast" not in plan_of(added)
+    assert spark.read.parquet(f"{tmp_path}/store").count() == 150
