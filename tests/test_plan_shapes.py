@@ -66,3 +66,9 @@ def test_stored_keys_are_not_broadcast(spark, tmp_path):
     added = sinks.append_new(spark, spark.range(50, 150), f"{tmp_path}/store", ["id"])
     assert "Broadcast" not in plan_of(added)
     assert spark.read.parquet(f"{tmp_path}/store").count() == 150
+
+
+def test_findings_of_incidents_are_not_broadcast(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    findings, assign = incident_jobs._assignment(inp)
+    assert "Broadcast" not in plan_of(findings.join(assign, "finding_id"))
