@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lodestar.operators import lineage as ln, sinks
+from lodestar.operators import incidents as inc, lineage as ln, sinks
 from lodestar.plans import catalog, incident_jobs
 from lodestar.plans.inputs import Inputs
 
@@ -72,3 +72,9 @@ def test_findings_of_incidents_are_not_broadcast(spark, sf0001):
     inp = Inputs(spark, sf0001)
     findings, assign = incident_jobs._assignment(inp)
     assert "Broadcast" not in plan_of(findings.join(assign, "finding_id"))
+
+
+def test_findings_and_lineage_of_the_incident_fold_are_never_broadcast(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    _, components, reach = inp.lineage()
+    assert "Broadcast" not in plan_of(inc._turns(inp.table("findings"), components, reach, inp.table("run_log"), inc.DAY_MICROS))
