@@ -176,6 +176,16 @@ def _fails(rule: Rule, c: Column, dtype: str) -> Column:
     raise ValueError(rule.kind)
 
 
+def value_counts(rule: Rule, data: DataFrame) -> DataFrame:
+    """(batch_id, _v, _n): how often each value of the rule's column occurs in a batch."""
+    return data.groupBy("batch_id", F.col(rule.column).alias("_v")).agg(F.count("*").alias("_n"))
+
+
+def repeats(per_value: DataFrame) -> DataFrame:
+    """(batch_id, failed): rows of a batch beyond the first of their value."""
+    return per_value.groupBy("batch_id").agg((F.sum("_n") - F.count("*")).alias("failed"))
+
+
 def _count_rows(rule: Rule, data: DataFrame, refs: dict) -> DataFrame | None:
     """(batch_id, failed) of a uniqueness or reference rule, pre-aggregated per
     (batch, value).  None when the reference target is unavailable."""
@@ -185,9 +195,9 @@ def _count_rows(rule: Rule, data: DataFrame, refs: dict) -> DataFrame | None:
         if ref is None or rc not in ref.columns:
             return None
         value, key = _alike(value, dict(data.dtypes)[rule.column], F.col(rc), dict(ref.dtypes)[rc])
-    per_value = data.groupBy("batch_id", value.alias("_v")).agg(F.count("*").alias("_n"))
     if rule.kind == "unique":
-        return per_value.groupBy("batch_id").agg((F.sum("_n") - F.count("*")).alias("failed"))
+        return repeats(value_counts(rule, data))
+    per_value = data.groupBy("batch_id", value.alias("_v")).agg(F.count("*").alias("_n"))
     keys = ref.select(key.alias("_v")).where(F.col("_v").isNotNull()).distinct() \
               .withColumn("_known", F.lit(True))
     return (per_value.join(keys, "_v", "left").groupBy("batch_id")
@@ -214,6 +224,71 @@ def _finish(tall: DataFrame) -> DataFrame:
                        failed_count.cast("bigint").alias("failed_count"), n.alias("rows"))
 
 
+def tallies(mine: list[Rule], data: DataFrame, refs: dict[str, DataFrame]) -> tuple[DataFrame, list[Column], list[tuple[Rule, DataFrame]]]:
+    """What the rules of one dataset are judged by: counts per batch, which can be summed
+    over parts of the data; the entries that ``judged`` makes of them; and the failures of
+    uniqueness and reference rules."""
+    dtypes = dict(data.dtypes)
+    aggs = [F.count("*").alias("n")]
+    tall_cols = []
+
+    def entry(rule, failed, error=False, lo=None, hi=None):
+        return F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+                        F.lit(rule.kind).alias("kind"),
+                        failed.cast("bigint").alias("failed"),
+                        F.lit(error).alias("error"),
+                        F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
+    extra = []
+    for r in mine:
+        if r.kind == "volume":
+            lo = r.params.get("min_rows")
+            hi = r.params.get("max_rows")
+            tall_cols.append(entry(r, F.lit(0), lo=1 if lo is None else lo,
+                                   hi=10 ** 12 if hi is None else hi))
+        elif r.kind == "schema":
+            req = r.params.get("required") or []
+            present = []
+            for i, fld in enumerate(req):
+                if fld in dtypes:
+                    aggs.append(F.count(fld).alias(f"_s{r.rule_id}_{i}"))
+                    present.append(F.col(f"_s{r.rule_id}_{i}") > 0)
+                else:
+                    present.append(F.lit(False))
+            missing = sum((F.when(pc, 0).otherwise(1) for pc in present), F.lit(0))
+            tall_cols.append(entry(r, missing))
+        elif r.column not in dtypes or r.kind == "pattern" and not runs_here(r.params["pattern"]):
+            tall_cols.append(entry(r, F.lit(0), error=True))
+        elif r.kind in ("unique", "reference"):
+            counted = _count_rows(r, data, refs)
+            if counted is None:
+                tall_cols.append(entry(r, F.lit(0), error=True))
+            else:
+                extra.append((r, counted))
+        else:
+            aggs.append(F.count_if(_fails(r, F.col(r.column), dtypes[r.column]))
+                        .alias(f"_r{r.rule_id}"))
+            tall_cols.append(entry(r, F.col(f"_r{r.rule_id}")))
+    return data.groupBy("batch_id").agg(*aggs), tall_cols, extra
+
+
+def judged(dataset: str, wide: DataFrame, tall_cols: list[Column], extra: list[tuple[Rule, DataFrame]]) -> DataFrame | None:
+    """The results of one dataset's rules from its ``tallies``."""
+    frames = []
+    if tall_cols:
+        frames.append(wide.select("batch_id", "n", F.explode(F.array(*tall_cols)).alias("_e"))
+                      .select("batch_id", "n", "_e.*"))
+    for r, counted in extra:
+        frames.append(wide.select("batch_id", "n").join(counted, "batch_id", "left").select(
+            "batch_id", "n", F.lit(r.rule_id).cast("bigint").alias("rule_id"),
+            F.lit(r.kind).alias("kind"), F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+            F.lit(False).alias("error"), F.lit(None).cast("bigint").alias("lo"),
+            F.lit(None).cast("bigint").alias("hi")))
+    out = None
+    for f in frames:
+        out = f if out is None else out.unionByName(f)
+    return out if out is None else _finish(out.withColumn("dataset_id", F.lit(dataset)))
+
+
 def evaluate_rules(rules: list[Rule], datasets: dict[str, DataFrame],
                    refs: dict[str, DataFrame]) -> DataFrame | None:
     """Evaluate ``rules`` on every batch of their datasets.
@@ -223,71 +298,13 @@ def evaluate_rules(rules: list[Rule], datasets: dict[str, DataFrame],
     whose column is absent, whose reference is unavailable or whose pattern Spark
     cannot run becomes an 'error' result without stopping the others.  Returns (rule_id,
     dataset_id, batch_id, kind, status, passed, observed, failed_count, rows)."""
-    parts = []
+    out = None
     for ds in sorted({r.dataset_id for r in rules}):
-        data = datasets.get(ds)
-        if data is None:
+        if datasets.get(ds) is None:
             continue
-        dtypes = dict(data.dtypes)
-        mine = [r for r in rules if r.dataset_id == ds]
-        aggs = [F.count("*").alias("n")]
-        tall_cols = []
-
-        def entry(rule, failed, error=False, lo=None, hi=None):
-            return F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
-                            F.lit(rule.kind).alias("kind"),
-                            failed.cast("bigint").alias("failed"),
-                            F.lit(error).alias("error"),
-                            F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
-        extra = []
-        for r in mine:
-            if r.kind == "volume":
-                lo = r.params.get("min_rows")
-                hi = r.params.get("max_rows")
-                tall_cols.append(entry(r, F.lit(0), lo=1 if lo is None else lo,
-                                       hi=10 ** 12 if hi is None else hi))
-            elif r.kind == "schema":
-                req = r.params.get("required") or []
-                present = []
-                for i, fld in enumerate(req):
-                    if fld in dtypes:
-                        aggs.append(F.count(fld).alias(f"_s{r.rule_id}_{i}"))
-                        present.append(F.col(f"_s{r.rule_id}_{i}") > 0)
-                    else:
-                        present.append(F.lit(False))
-                missing = sum((F.when(pc, 0).otherwise(1) for pc in present), F.lit(0))
-                tall_cols.append(entry(r, missing))
-            elif r.column not in dtypes or r.kind == "pattern" and not runs_here(r.params["pattern"]):
-                tall_cols.append(entry(r, F.lit(0), error=True))
-            elif r.kind in ("unique", "reference"):
-                counted = _count_rows(r, data, refs)
-                if counted is None:
-                    tall_cols.append(entry(r, F.lit(0), error=True))
-                else:
-                    extra.append((r, counted))
-            else:
-                aggs.append(F.count_if(_fails(r, F.col(r.column), dtypes[r.column]))
-                            .alias(f"_r{r.rule_id}"))
-                tall_cols.append(entry(r, F.col(f"_r{r.rule_id}")))
-        wide = data.groupBy("batch_id").agg(*aggs)
-        frames = []
-        if tall_cols:
-            frames.append(wide.select("batch_id", "n", F.explode(F.array(*tall_cols)).alias("_e"))
-                          .select("batch_id", "n", "_e.*"))
-        for r, counted in extra:
-            frames.append(wide.select("batch_id", "n").join(counted, "batch_id", "left").select(
-                "batch_id", "n", F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                F.lit(r.kind).alias("kind"), F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
-                F.lit(False).alias("error"), F.lit(None).cast("bigint").alias("lo"),
-                F.lit(None).cast("bigint").alias("hi")))
-        for f in frames:
-            parts.append(f.withColumn("dataset_id", F.lit(ds)))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _finish(out)
+        part = judged(ds, *tallies([r for r in rules if r.dataset_id == ds], datasets[ds], refs))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def failing_values(rules: list[Rule], datasets: dict[str, DataFrame],
