@@ -1,8 +1,10 @@
 """Asset tables by batch, with a log of the (batch, asset) pairs that are complete.
 
-Assets are built in lineage order and written one partition per batch; each reads the
-written tables of its parents.  A pair enters the log only after all its files are in
-place.  A restart reads the log and builds what is missing: pairs that were stopped,
+Assets are built in lineage order; each reads the written tables of its parents.  A table
+has one partition for each step that wrote to it, with rows sorted by batch: a folder for
+each batch and asset would cost more time than the rows in it.  A pair enters the log, with
+the number of its step, only after all its files are in place, and rows of steps that are
+not in the log of their asset do not count.  A restart reads the log and builds what is missing: pairs that were stopped,
 failed or blocked before.  Batches are built in groups, and the assets of a group level
 by level, so that a stop costs at most one level of one group."""
 
@@ -14,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from . import sinks
 from .runs import pending_stages
@@ -45,9 +48,18 @@ def declared(plan: dict[str, Asset]) -> dict:
     return {a: (f.withColumn("batch_id", F.lit(CURRENT)) if plan[a].reference else f).schema for a, f in frames.items()}
 
 
-def asset_rows(spark: SparkSession, path: str, asset: str, how: Asset, schema, batches: list[str]) -> DataFrame:
-    """Written rows of one asset: those of ``batches``, or all of a reference asset."""
-    rows = sinks.read_or_empty(spark, f"{path}/{asset}", schema)
+def logged_steps(log: DataFrame) -> dict[str, list[int]]:
+    """The steps whose rows count, by asset."""
+    done = log.where("status = 'succeeded'").groupBy("asset_id").agg(F.collect_set("attempt").alias("steps"))
+    return {r.asset_id: r.steps for r in done.collect()}
+
+
+def asset_rows(spark: SparkSession, path: str, asset: str, how: Asset, schema, batches: list[str],
+               steps: dict[str, list[int]]) -> DataFrame:
+    """Written rows of one asset: those of ``batches``, or all of a reference asset.
+    ``steps``: see ``logged_steps``."""
+    stored = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    rows = sinks.read_or_empty(spark, f"{path}/{asset}", stored).where(F.col("epoch").isin(steps.get(asset, []))).drop("epoch")
     return rows.drop("batch_id") if how.reference else rows.where(F.col("batch_id").isin(batches))
 
 
@@ -60,13 +72,13 @@ def build(spark: SparkSession, path: str, plan: dict[str, Asset], assets: DataFr
     ``ancestors``, and all other assets of the batch are still built.  ``group`` batches
     are built at a time; only their ids and outcomes pass through the driver.  Feeds must
     not change between a stop and the restart."""
-    attempt = (sinks.read_or_empty(spark, f"{path}/log", LOG).agg(F.max("attempt")).first()[0] or 0) + 1
+    steps = logged_steps(build_log(spark, path))
     batches = batches.select("batch_id").distinct()
     schemas, last = declared(plan), ""
 
     def build_group(ids: list[str], reference: bool) -> None:
         part = {k: a for k, a in plan.items() if a.reference == reference}
-        _build_group(spark, path, plan, part, schemas, _pending(spark, path, assets, ids), ancestors, attempt)
+        _build_group(spark, path, plan, part, schemas, _pending(spark, path, assets, ids), ancestors, steps)
 
     build_group([CURRENT], True)
     while True:
@@ -97,17 +109,17 @@ def _levels(plan: dict[str, Asset], ancestors: dict[str, set[str]]) -> list[list
     return [[a for a in plan if depth[a] == d] for d in sorted(set(depth.values()))]
 
 
-def _build_group(spark, path, plan, part, schemas, pending, ancestors, attempt) -> None:
+def _build_group(spark, path, plan, part, schemas, pending, ancestors, steps) -> None:
     lost: dict[str, dict[str, str]] = {}        # asset -> batch -> reason
 
-    def build_asset(asset: str) -> list[tuple]:
+    def build_asset(asset: str, step: int) -> list[tuple]:
         """Write one asset; returns its log rows."""
         how, wanted = plan[asset], pending[asset]
         gone = {b: f"{a} has no such batch" for a in ancestors.get(asset, ()) for b in lost.get(a, ())}
         status = dict.fromkeys(gone, "blocked")
 
         def reader(batches: list[str]):
-            return lambda parent: asset_rows(spark, path, parent, plan[parent], schemas[parent], batches)
+            return lambda parent: asset_rows(spark, path, parent, plan[parent], schemas[parent], batches, steps)
 
         possible = [b for b in wanted if b not in gone]
         if how.failures and possible:
@@ -117,18 +129,23 @@ def _build_group(spark, path, plan, part, schemas, pending, ancestors, attempt)
         if ready:
             rows = how.rows(reader(ready))
             rows = rows.withColumn("batch_id", F.lit(CURRENT)) if how.reference else rows.where(F.col("batch_id").isin(ready))
-            sinks.write_batches(rows, f"{path}/{asset}")
-            written = sinks.read_or_empty(spark, f"{path}/{asset}", rows.schema).where(F.col("batch_id").isin(ready))
+            sinks.write_epoch(rows, f"{path}/{asset}", step)
+            written = sinks.read_or_empty(spark, f"{path}/{asset}", "batch_id string, epoch long").where(F.col("epoch") == step)
             counts = {r.batch_id: r["count"] for r in written.groupBy("batch_id").count().collect()}
         lost[asset] = gone
-        return [(b, asset, status.get(b, "succeeded"), None if b in gone else counts.get(b, 0), gone.get(b), attempt)
+        return [(b, asset, status.get(b, "succeeded"), None if b in gone else counts.get(b, 0), gone.get(b), step)
                 for b in wanted]
 
     for level in _levels(part, ancestors):
+        if not any(a in pending for a in level):
+            continue
+        step = (sinks.read_or_empty(spark, f"{path}/log", LOG).agg(F.max("attempt")).first()[0] or 0) + 1
         with ThreadPoolExecutor(len(level)) as pool:     # small writes of one level share the cluster
-            builds = [pool.submit(build_asset, a) for a in level if a in pending]
+            builds = [pool.submit(build_asset, a, step) for a in level if a in pending]
         complete = [row for b in builds if not b.exception() for row in b.result()]
         if complete:
             spark.createDataFrame(complete, LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
+            for asset in {row[1] for row in complete if row[2] == "succeeded"}:
+                steps.setdefault(asset, []).append(step)
         for b in builds:
             b.result()      # raises what stopped a build

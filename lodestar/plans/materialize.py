@@ -142,8 +142,8 @@ def run_batch_materialization(spark: SparkSession, data_dir: str, batch: str | N
         F.desc("batch_id")).limit(DEPTH + 1)
     log = build_warehouse(inp, f"{path}/warehouse", recent)
     plan = core_assets(inp)
-    schemas, ids = wh.declared(plan), [r.batch_id for r in recent.collect()]
-    frames = {a: wh.asset_rows(spark, f"{path}/warehouse", a, plan[a], schemas[a], ids) for a in plan}
+    schemas, ids, steps = wh.declared(plan), [r.batch_id for r in recent.collect()], wh.logged_steps(log)
+    frames = {a: wh.asset_rows(spark, f"{path}/warehouse", a, plan[a], schemas[a], ids, steps) for a in plan}
     mine = {a: df if plan[a].reference else df.where(F.col("batch_id") == batch) for a, df in frames.items()}
 
     profiles = None

@@ -27,9 +27,9 @@ def recent_profiles(spark: SparkSession, path: str, plan: dict[str, wh.Asset], l
     batches: dict[str, list[str]] = {}
     for r in log.where("row_count > 0").withColumn("k", F.row_number().over(newest)).where(F.col("k") <= k).collect():
         batches.setdefault(r.asset_id, []).append(r.batch_id)      # k for each core asset
-    schemas, found = wh.declared(plan), None
+    schemas, steps, found = wh.declared(plan), wh.logged_steps(log), None
     for asset, ids in batches.items():
-        rows = wh.asset_rows(spark, path, asset, plan[asset], schemas[asset], ids)
+        rows = wh.asset_rows(spark, path, asset, plan[asset], schemas[asset], ids, steps)
         if plan[asset].reference:
             rows = rows.withColumn("batch_id", F.lit(wh.CURRENT))
         copies = rows.groupBy("batch_id", *[c for c in rows.columns if c not in NOT_PROFILED]).agg(F.count("*").alias("n"))

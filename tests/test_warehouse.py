@@ -90,3 +90,22 @@ def test_groups_of_batches_give_the_same_log(spark, sf0001):
     logs = [{tuple(r)[:4] for r in mt.build_warehouse(inp, fresh_path(spark, "warehouse-test"), some, group).select(
         "batch_id", "asset_id", "status", "row_count").collect()} for group in (2, 500)]
     assert logs[0] == logs[1] and len(logs[0]) > 3
+
+
+def test_tables_take_few_files_whatever_the_batches(spark, sf0001):
+    path = fresh_path(spark, "warehouse-test")
+    log = mt.warehouse_backfill(spark, sf0001, path)
+    batches = log.where("asset_id = 'src_orders'").count()
+    assert sum("/src_orders/" in f for f in files(path)) <= 8 < batches
+
+
+def test_rows_of_a_step_that_never_ended_do_not_count(spark):
+    """Made-up tables: step 2 wrote its rows and stopped before it was logged."""
+    from lodestar.operators import sinks
+    path, how = fresh_path(spark, "warehouse-test"), wh.Asset(None)
+    rows = spark.createDataFrame([("b1", 1), ("b2", 2)], "batch_id string, n long")
+    sinks.write_epoch(rows.where("n = 1"), f"{path}/a", 1)
+    sinks.write_epoch(rows, f"{path}/a", 2)
+    spark.createDataFrame([("b1", "a", "succeeded", 1, None, 1)], wh.LOG).write.parquet(f"{path}/log")
+    steps = wh.logged_steps(wh.build_log(spark, path))
+    assert [tuple(r) for r in wh.asset_rows(spark, path, "a", how, rows.schema, ["b1", "b2"], steps).collect()] == [("b1", 1)]
