@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import detect, faults as fi, profile, rules as rl, transforms as tx
+from ..session import fresh_path
+from ..sources import feeds
 from ..sources.tables import ORDER_COLUMNS, PAYMENT_FIELDS, PAYMENT_TYPES
 from .inputs import Inputs
 from .quality import reference_tables
@@ -70,72 +72,78 @@ def inject_scaled_capture(spark: SparkSession, data_dir: str, batch: str | None
 
 # ------------------------------------------------------------------ matrix
 #
-# All variants of one fault family (each fault applied to the target batch,
-# plus the untouched twin) are stacked into one input: the variant name
-# prefixes batch_id and is the dataset key of the baseline windows, so every
-# monitor runs once per family over all variants, each against its own history.
+# A fault changes the target batch alone.  All variants of one fault family (each fault
+# applied to the target batch, plus the untouched twin) are therefore stacked on one copy
+# of the earlier batches.  Profiles of this stack are then repeated for every variant: the
+# variant name prefixes batch_id and is the dataset key of the baseline windows, so every
+# monitor runs once per family over all variants, each against the whole history.
 
 SEP = "|"
+HISTORY = "history"     # prefix of the batches that all variants share
 
 
-def _stack(variants: dict[str, DataFrame]) -> DataFrame:
+def _part(i: int):
+    """The variant (0) or the batch (1) in a stacked batch_id."""
+    return F.split(F.col("batch_id"), r"\|", 2).getItem(i)
+
+
+def _stack(variants: dict[str, DataFrame], earlier: DataFrame | None = None) -> DataFrame:
+    """The variants of the target batch, after one copy of the ``earlier`` batches if given."""
     out = None
-    for name, df in variants.items():
+    for name, df in (variants if earlier is None else {HISTORY: earlier} | variants).items():
         tagged = df.withColumn("batch_id", F.concat(F.lit(name + SEP), F.col("batch_id")))
         out = tagged if out is None else out.unionByName(tagged)
     return out
 
 
-def _variant(c):
-    return F.split(c, r"\|").getItem(0)
+def _spread(stacked: DataFrame, variants: list[str]) -> DataFrame:
+    """``stacked`` with the shared history repeated for, and keyed by, each variant."""
+    own = F.when(_part(0) == HISTORY, F.array(*map(F.lit, variants))).otherwise(F.array(_part(0)))
+    return stacked.withColumn(detect.KEY, F.explode(own)).withColumn(
+        "batch_id", F.concat(F.col(detect.KEY), F.lit(SEP), _part(1)))
 
 
 def _fired(name: str, flagged: DataFrame, batch: str) -> DataFrame:
     """Findings of a monitor on the target batch, per variant."""
-    return (flagged.where(F.split(F.col("batch_id"), r"\|").getItem(1) == batch)
-            .groupBy(_variant(F.col("batch_id")).alias("variant"))
+    return (flagged.where(_part(1) == batch).groupBy(_part(0).alias("variant"))
             .agg(F.count("*").alias("findings")).withColumn("monitor", F.lit(name)))
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn(detect.KEY, _variant(F.col("batch_id")))
-
-
-def _order_monitors(feed: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
+def _order_monitors(feed: DataFrame, current: DataFrame, names: list[str], rules: list, refs: dict,
+                    batch: str) -> list[DataFrame]:
     contract = feed.select("batch_id", *ORDER_COLUMNS)
-    tp = _keyed(profile.table_profile(contract))
-    counts = _keyed(feed.groupBy("batch_id").agg(F.count("*").alias("row_count")))
-    nulls = contract.groupBy("batch_id").agg(
+    tp = _spread(profile.table_profile(contract), names)
+    nulls = _spread(contract.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in ORDER_COLUMNS])
-    tall = _keyed(nulls.select("batch_id", "row_count", F.explode(F.array(*[
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in ORDER_COLUMNS]), names).checkpoint()  # a row per batch, read often
+    counts = nulls.select(detect.KEY, "batch_id", "row_count")
+    tall = nulls.select(detect.KEY, "batch_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.col(c) / F.greatest(F.col("row_count"), F.lit(1))).alias("null_rate"))
-        for c in ORDER_COLUMNS])).alias("_c")).select("batch_id", "row_count", "_c.*"))
-    rows = _keyed(counts.withColumnRenamed("row_count", "rows"))
-    res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_orders"],
-                            {"src_orders": feed}, refs)
+        for c in ORDER_COLUMNS])).alias("_c")).select(detect.KEY, "batch_id", "_c.*")
+    res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_orders"], {"src_orders": current}, refs)
     out = [_fired("volume", detect.volume_anomalies(counts), batch),
            _fired("duplicates", detect.duplicate_anomalies(tp), batch),
-           _fired("null_spike", detect.null_spike_anomalies(
-               tall.drop("row_count"), tall.select("batch_id", "row_count").distinct()), batch),
-           _fired("numeric_drift", detect.numeric_drift(feed.select("batch_id", "amount"), rows), batch)]
+           _fired("null_spike", detect.null_spike_anomalies(tall, counts), batch),
+           _fired("numeric_drift", detect.numeric_drift(
+               _spread(feed.select("batch_id", "amount"), names).drop(detect.KEY),
+               counts.withColumnRenamed("row_count", "rows"), judged=[v + SEP + batch for v in names]), batch)]
     if res is not None:
         out.append(_fired("quality_rules", res.where(~F.col("passed")), batch))
     return out
 
 
-def _payment_monitors(pays: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
-    counts = _keyed(pays.groupBy("batch_id").agg(F.count("*").alias("row_count")))
-    dist = profile.value_distribution(pays.select("batch_id", "country_code", "payment_method"),
-                                      ["country_code", "payment_method"])
-    fields = _keyed(profile.delivered_fields(pays, PAYMENT_FIELDS, PAYMENT_TYPES)
-                    .select("batch_id", "column_name"))
-    res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_payments"],
-                            {"src_payments": pays}, refs)
+def _payment_monitors(pays: DataFrame, current: DataFrame, names: list[str], rules: list, refs: dict,
+                      batch: str) -> list[DataFrame]:
+    counts = _spread(pays.groupBy("batch_id").agg(F.count("*").alias("row_count")), names).checkpoint()
+    dist = _spread(profile.value_distribution(pays.select("batch_id", "country_code", "payment_method"),
+                                              ["country_code", "payment_method"]), names).drop(detect.KEY)
+    fields = _spread(profile.delivered_fields(pays, PAYMENT_FIELDS, PAYMENT_TYPES)
+                     .select("batch_id", "column_name"), names)
+    res = rl.evaluate_rules([r for r in rules if r.dataset_id == "src_payments"], {"src_payments": current}, refs)
     out = [_fired("volume", detect.volume_anomalies(counts), batch),
            _fired("category_drift", detect.category_drift(
-               dist, _keyed(counts.select("batch_id")),
+               dist, counts.select(detect.KEY, "batch_id"),
                counts.withColumnRenamed("row_count", "rows")), batch),
            _fired("schema_drift", detect.schema_drift(fields), batch)]
     if res is not None:
@@ -143,48 +151,48 @@ def _payment_monitors(pays: DataFrame, rules: list, refs: dict, batch: str) -> l
     return out
 
 
-def _fact_monitors(facts: DataFrame, rules: list, refs: dict, batch: str) -> list[DataFrame]:
-    metrics = _keyed(tx.business_metrics_one_pass(facts))
-    recon = facts.where(F.abs("reconciliation_delta") > 0.01)
+def _fact_monitors(facts: DataFrame, current: DataFrame, names: list[str], rules: list, refs: dict,
+                   batch: str) -> list[DataFrame]:
+    metrics = _spread(tx.business_metrics_one_pass(facts), names)
+    recon = current.where(F.abs("reconciliation_delta") > 0.01)
     return [_fired("revenue_metric", detect.metric_anomalies(metrics), batch),
             _fired("reconciliation", recon, batch)]
 
 
-def _window(df: DataFrame, batch: str) -> DataFrame:
-    """The target batch and the batches before it (monitors look back only)."""
-    return df.where(F.col("batch_id") <= batch)
-
-
 def fault_detection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fault, which monitors fire on the corrupted target batch and on
     its healthy twin (the same batch, uncorrupted)."""
     inp = Inputs(spark, data_dir)
-    feed, pays, facts = inp.order_feed, inp.clean_payments(), inp.fact_orders()
+    items, path = inp.payment_items(), fresh_path(spark, "payment_items")
+    items.write.parquet(path)       # pages are compared whole to find repeated ones: once, not for every monitor
+    items = spark.read.schema(items.schema).parquet(path)
+    feed, pays = inp.order_feed, feeds.complete_payments(items)
+    facts = tx.fact_orders(inp.clean_orders(), pays, inp.table("country_codes"), feeds.payment_batch_failures(items))
     rules = rl.active_rules(inp.table("rule_log"))
-    refs = reference_tables(inp)
+    refs = reference_tables(inp) | {"src_payments": pays}
     ob, pb, fb = latest_batch(feed), latest_batch(pays), latest_batch(facts)
-    feed, pays, facts = _window(feed, ob), _window(pays, pb), _window(facts, fb)
+    feed_now, pays_now, facts_now = (df.where(F.col("batch_id") == b) for df, b in ((feed, ob), (pays, pb), (facts, fb)))
+    fact_columns = ["batch_id", "order_id", "payment_id", "amount", "captured_amount", "reconciliation_delta",
+                    "customer_id", "country_name", "ordered_at"]
     families = [
-        ("orders", ob, _order_monitors, {"null_spike": fi.null_spike(feed, ob), "resend": fi.resend(feed, ob)},
-         feed),
-        ("payments", pb, _payment_monitors, {
-            "partial_batch": fi.partial_batch(pays, pb), "country_recode": fi.country_recode(pays, pb),
-            "method_shift": fi.method_shift(pays, pb), "negative_amounts": fi.negative_amounts(pays, pb),
-            "dropped_field": fi.dropped_field(pays, pb)}, pays),
-        ("facts", fb, _fact_monitors, {"scaled_capture": fi.scaled_capture(facts, fb).join(
-            facts.select("batch_id", "order_id", "payment_id", "customer_id", "country_name",
-                         "ordered_at").dropDuplicates(["batch_id", "order_id", "payment_id"]),
-            ["batch_id", "order_id", "payment_id"], "left")},
-         facts.select("batch_id", "order_id", "payment_id", "amount", "captured_amount",
-                      "reconciliation_delta", "customer_id", "country_name", "ordered_at")),
+        ("orders", ob, _order_monitors, feed, {
+            "null_spike": fi.null_spike(feed_now, ob), "resend": fi.resend(feed_now, ob), "healthy_twin": feed_now}),
+        ("payments", pb, _payment_monitors, pays, {
+            "partial_batch": fi.partial_batch(pays_now, pb), "country_recode": fi.country_recode(pays_now, pb),
+            "method_shift": fi.method_shift(pays_now, pb), "negative_amounts": fi.negative_amounts(pays_now, pb),
+            "dropped_field": fi.dropped_field(pays_now, pb), "healthy_twin": pays_now}),
+        ("facts", fb, _fact_monitors, facts.select(*fact_columns), {
+            "scaled_capture": fi.scaled_capture(facts_now, fb).join(
+                facts_now.select("batch_id", "order_id", "payment_id", "customer_id", "country_name",
+                                 "ordered_at").dropDuplicates(["batch_id", "order_id", "payment_id"]),
+                ["batch_id", "order_id", "payment_id"], "left"),
+            "healthy_twin": facts_now.select(*fact_columns)}),
     ]
     parts = []
-    for family, target, monitors, faulted, twin in families:
-        variants = dict(faulted)
-        variants["healthy_twin"] = twin.select(*next(iter(faulted.values())).columns)
-        stacked = _stack(variants)
+    for family, target, monitors, table, variants in families:
+        stacked = _stack(variants, table.where(F.col("batch_id") < target))   # monitors look back only
         found = None
-        for m in monitors(stacked, rules, refs, target):
+        for m in monitors(stacked, _stack(variants), list(variants), rules, refs, target):
             found = m if found is None else found.unionByName(m)
         names = spark.createDataFrame([(v, m) for v in variants for m in MONITORS[family]],
                                       "variant string, monitor string")
