@@ -79,11 +79,20 @@ def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five smallest failing values per failed per-row rule result."""
+    """Up to five smallest failing values per failed per-row rule result.
+
+    Each rule reads its dataset on its own to find the values.  Order facts are stored
+    first, with the columns that rules name: they would be joined anew for every rule."""
     inp = Inputs(spark, data_dir)
-    rules, res = _results(inp)
-    res = res if res is not None else _empty_results(spark)
-    return rl.failure_samples(rules, res, rule_datasets(inp), reference_tables(inp))
+    inp.store_payment_items()
+    rules, datasets, refs = rl.active_rules(inp.table("rule_log")), rule_datasets(inp), reference_tables(inp)
+    named = {c for r in rules if r.dataset_id == "cur_orders" for c in (r.column, *(r.params.get("required") or []))}
+    if named:
+        facts = datasets["cur_orders"]
+        datasets["cur_orders"] = inp.stored(facts.select(
+            "batch_id", *[c for c in facts.columns if c in named and c != "batch_id"]), "order_facts")
+    res = rl.evaluate_rules(rules, datasets, refs)
+    return rl.failure_samples(rules, res if res is not None else _empty_results(spark), datasets, refs)
 
 
 def quality_failure_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from lodestar.operators import incidents as inc, lineage as ln, sinks
-from lodestar.plans import catalog, incident_jobs
+from lodestar.plans import catalog, incident_jobs, quality
 from lodestar.plans.inputs import Inputs
 
 
@@ -78,3 +78,9 @@ def test_findings_and_lineage_of_the_incident_fold_are_never_broadcast(spark, sf
     inp = Inputs(spark, sf0001)
     _, components, reach = inp.lineage()
     assert "Broadcast" not in plan_of(inc._turns(inp.table("findings"), components, reach, inp.table("run_log"), inc.DAY_MICROS))
+
+
+def test_failure_samples_read_payments_from_stored_items(spark, sf0001):
+    files = quality.rule_failure_samples(spark, sf0001).inputFiles()
+    assert any("/order_facts-" in f for f in files)
+    assert not any("payment_pages" in f for f in files)
